@@ -6,6 +6,11 @@ range-partitioned on (key, order) instead: a large key is cut into contiguous
 slices on several partitions. Each row's position is its index inside its
 slice plus the number of rows of the same key in earlier slices; those counts
 come from a small table with one row per (key, slice).
+
+The numbered rows are checkpointed to the session's shared checkpoint folder
+before they are read twice, so both reads see the same numbering whatever
+the optimizer does to the shuffle reads, and a lost executor recomputes
+nothing upstream.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from repolens.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id() keeps the row index in its lower 33 bits
 
 
@@ -37,13 +44,13 @@ def with_position(
     keys = list(keys)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _as_cols(keys) + _as_cols(order)
-    # An explicit partition count keeps adaptive execution from merging the
-    # ranges, so both readers of the exchange below see identical slices.
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_slice", F.shiftright(F.col("_rid"), _ROW_BITS))
+        .checkpoint(eager=True)
     )
     slices = ranged.groupBy(*keys, "_slice").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_rows")
