@@ -48,7 +48,6 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` whole → ``(file, text)``, one row per file."""
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(root)
+        .text(root, wholetext=True)
         .select(_relative_path(F.col("_metadata.file_path"), root).alias("file"), F.col("value").alias("text"))
     )
