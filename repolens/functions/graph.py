@@ -53,3 +53,72 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
+
+
+def longest_ancestor_chains(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Length of the longest chain of ancestors of every node of a DAG.
+
+    ``nodes`` has ``id``; ``edges`` has ``child`` and ``parent`` (both nodes).
+    A node without parents has depth 0, otherwise 1 + the largest depth of its
+    parents.
+
+    Path doubling: every unsettled node keeps its frontier, pairs
+    ``(ancestor, distance)`` of unsettled ancestors with the longest known
+    distance, and ``best``, the longest path found through settled ancestors.
+    Each round replaces every frontier ancestor by that ancestor's own
+    frontier, so distances double and a chain of length L settles in about
+    log2(L) rounds instead of L. A node settles when its frontier is empty. A
+    distance beyond the node count can only come from a cycle: such nodes,
+    and every node that reaches them, are marked and left out.
+    Returns ``(id, depth)``.
+    """
+    spark = nodes.sparkSession
+    checkpoint_root(spark)
+    node_ids = nodes.select("id").distinct()
+    total = node_ids.count()
+    frontier = (
+        edges.select(F.col("child").alias("v"), F.col("parent").alias("a"))
+        .distinct()
+        .withColumn("d", F.lit(1).cast("long"))
+        .checkpoint()
+    )
+    state = node_ids.select(
+        F.col("id").alias("v"), F.lit(0).cast("long").alias("best"), F.lit(False).alias("bad")
+    ).checkpoint()
+    for _ in range(max_rounds):
+        waiting = frontier.select("v").distinct().withColumn("waiting", F.lit(True))
+        status = state.join(waiting, "v", "left").withColumn("waiting", F.coalesce("waiting", F.lit(False)))
+        ancestors = status.select(
+            F.col("v").alias("a"), F.col("best").alias("a_best"),
+            F.col("waiting").alias("a_waiting"), F.col("bad").alias("a_bad"),
+        )
+        step = frontier.join(ancestors, "a")
+        gains = step.groupBy("v").agg(
+            F.max(F.col("d") + F.col("a_best")).alias("gain"),
+            F.bool_or(F.col("a_bad") | (F.col("d") > total)).alias("tainted"),
+        )
+        state = (
+            status.join(gains, "v", "left")
+            .select(
+                "v",
+                F.greatest("best", F.coalesce("gain", F.lit(0))).alias("best"),
+                (F.col("bad") | F.coalesce("tainted", F.lit(False))).alias("bad"),
+            )
+            .checkpoint()
+        )
+        later = frontier.select(F.col("v").alias("a"), F.col("a").alias("a2"), F.col("d").alias("d2"))
+        live = state.where(~F.col("bad")).select("v")
+        frontier = (
+            step.where(F.col("a_waiting") & ~F.col("a_bad"))
+            .select("v", "a", "d")
+            .join(live, "v", "left_semi")
+            .join(later, "a")
+            .groupBy("v", F.col("a2").alias("a"))
+            .agg(F.max(F.col("d") + F.col("d2")).alias("d"))
+            .checkpoint()
+        )
+        if frontier.limit(1).count() == 0:
+            break
+    else:
+        raise RuntimeError(f"ancestor chains did not settle within {max_rounds} rounds")
+    return state.where(~F.col("bad")).select(F.col("v").alias("id"), F.col("best").alias("depth"))

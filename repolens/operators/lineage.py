@@ -19,7 +19,7 @@ from repolens.functions.columns import (
     owner,
     vertex_id,
 )
-from repolens.functions.graph import connected_components
+from repolens.functions.graph import connected_components, longest_ancestor_chains
 from repolens.functions.records import flatten_commits
 
 
@@ -146,6 +146,23 @@ def fork_families(commits: DataFrame) -> DataFrame:
     return families.select(F.col("id").alias("repo"), F.col("component").alias("family"))
 
 
+def commit_generations(commits: DataFrame) -> DataFrame:
+    """Generation of every stored commit: the length of its longest chain of stored ancestors.
+
+    A commit's parents are the union over all its stored copies, restricted
+    to stored commits; without any its generation is 0. Computed by path
+    doubling, in a number of rounds logarithmic in the chain length.
+    """
+    shas = _present_shas(commits)
+    links = (
+        commits.select(F.col("sha").alias("child"), F.explode("parents.sha").alias("parent"))
+        .join(shas.withColumnRenamed("sha", "parent"), "parent", "left_semi")
+        .distinct()
+    )
+    depths = longest_ancestor_chains(shas.withColumnRenamed("sha", "id"), links)
+    return depths.select(F.col("id").alias("sha"), F.col("depth").alias("generation"))
+
+
 def locate_commits(commits: DataFrame, geo: DataFrame) -> DataFrame:
     """Locations reported for a commit from one hour before to 30 minutes after it.
 

@@ -153,6 +153,10 @@ def fork_families(spark, tables_dir):
     return g.fork_families(_commits(spark, tables_dir))
 
 
+def commit_generations(spark, tables_dir):
+    return g.commit_generations(_commits(spark, tables_dir))
+
+
 def locate_commits(spark, tables_dir):
     return g.locate_commits(_commits(spark, tables_dir), read_table(spark, tables_dir, "commit_geo"))
 
