@@ -55,3 +55,24 @@ def with_repo_columns(flat: DataFrame) -> DataFrame:
     return flat.withColumns(
         {"owner": owner(), "name": bare_name(), "ts": F.col("commit_committer_date")}
     )
+
+
+def flat_commit_sql_columns(schema: StructType) -> list[str]:
+    """The same flat columns as DuckDB expressions over a nested ``commits`` view (times in UTC)."""
+    cols: list[str] = []
+    for field in schema.fields:
+        dtype = field.dataType
+        if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
+            for sub in dtype.elementType.fields:
+                cols.append(
+                    f"list_transform(coalesce({field.name}, []), lambda e: e.{sub.name}) AS {field.name}_{sub.name}"
+                )
+        elif isinstance(dtype, StructType):
+            for path, leaf in _leaves(dtype, [field.name]):
+                expr = ".".join(f'"{p}"' for p in path)
+                if leaf.typeName() == "timestamp":
+                    expr = f"({expr} AT TIME ZONE 'UTC')"
+                cols.append(f"{expr} AS {'_'.join(path)}")
+        else:
+            cols.append(field.name)
+    return cols

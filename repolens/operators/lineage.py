@@ -20,7 +20,8 @@ from repolens.functions.columns import (
     vertex_id,
 )
 from repolens.functions.graph import connected_components, longest_ancestor_chains
-from repolens.functions.records import flatten_commits
+from repolens.functions.records import flat_commit_sql_columns, flatten_commits
+from repolens.functions.schemas import commit_schema
 
 
 def _present_shas(commits: DataFrame) -> DataFrame:
@@ -286,3 +287,8 @@ SELECT sha, string_split(url, '/')[5] AS owner, string_split(url, '/')[6] AS nam
        file.additions AS additions, file.deletions AS deletions, file.changes AS changes
 FROM (SELECT sha, url, commit, unnest(files) AS file, generate_subscripts(files, 1) AS file_pos FROM commits)
 """
+
+DEDUPE_COMMITS_SQL = f"""
+SELECT {', '.join(flat_commit_sql_columns(commit_schema()))}
+FROM (SELECT * FROM commits QUALIFY row_number() OVER (PARTITION BY url ORDER BY _id DESC) = 1)
+"""

@@ -168,3 +168,20 @@ SELECT line_id, concat_ws(',', {', '.join(
     for c in ("client", "split_part(time_raw, ' ', 1)", "method", "path", "status", "size"))}) AS csv
 FROM ({ACCESS_PARSED_SQL})
 """
+
+PARSE_ERROR_LOG_SQL = r"""
+WITH e AS (
+  SELECT line_id, log_file, line_no, line,
+         '^\[(\w{3}) +(\w{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4})\](?: \[([^\]]*)\])?(?: \[client ([^\]]*)\])?(?: (.*))?$' AS pat
+  FROM error_log WHERE trim(line) <> ''),
+p AS (
+  SELECT *, CASE WHEN regexp_matches(line, pat)
+                 THEN try_strptime(regexp_replace(regexp_extract(line, pat, 2), ' +', ' ', 'g'), '%b %d %H:%M:%S %Y') END AS ts
+  FROM e)
+SELECT line_id, log_file, line_no, ts,
+       CASE WHEN ts IS NOT NULL AND regexp_matches(line, '^\[[^\]]*\] \[') THEN regexp_extract(line, pat, 3) END AS level,
+       CASE WHEN ts IS NOT NULL AND regexp_matches(line, '^\[[^\]]*\] \[[^\]]*\] \[client ')
+            THEN regexp_extract(line, pat, 4) END AS client,
+       CASE WHEN ts IS NOT NULL THEN regexp_extract(line, pat, 5) ELSE line END AS message
+FROM p
+"""
