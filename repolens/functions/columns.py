@@ -10,6 +10,14 @@ import datetime as dt
 
 from pyspark.sql import Column, functions as F
 
+# Relative standard deviation asked of distinct-count sketches. Spark's
+# HyperLogLog++ keeps 2^p registers per group, p = ceil(2 * log2(1.106 / rsd)),
+# in every partial aggregate and every streaming state row. 0.015 gives
+# p = 13: 8192 registers (about 6.5 KB) and a standard error near 1.15%, so an
+# error of 5% is more than four standard errors. Small counts are estimated by
+# linear counting and come out nearly exact.
+SKETCH_RSD = 0.015
+
 # A word is a maximal run of Unicode letters, digits and underscores.
 WORD_CHARS = r"\p{L}\p{N}_"
 WORD = f"[{WORD_CHARS}]+"

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from repolens.functions.columns import (
+    SKETCH_RSD,
     author_name,
     bare_name,
     commit_time,
@@ -324,7 +325,7 @@ def repo_file_history(commits: DataFrame, repository: str) -> DataFrame:
     )
 
 
-def approx_repo_committers(commits: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_repo_committers(commits: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Commits and an estimate of distinct committers per ``owner/name``.
 
     HyperLogLog++ sketches merge map-side, so memory per group stays bounded

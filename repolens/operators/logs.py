@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from repolens.sources.logs import parse_access_log, parse_access_table
+from repolens.functions.columns import SKETCH_RSD
+from repolens.sources.logs import parse_access_table, parse_requests_with_method
 
 DEFAULT_NEEDLE = "File does not exist"
 
@@ -25,24 +26,22 @@ def log_search(error_log: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
 
 def log_first_requests(access_log: DataFrame, n: int = 3) -> DataFrame:
     """Request text of the first ``n`` lines whose parsed method is GET."""
-    parsed = parse_access_table(access_log)
     return (
-        parsed.where(F.col("method") == "GET")
+        parse_requests_with_method(access_log, "GET")
         .select("log_file", "line_no", "request")
         .orderBy("log_file", "line_no")
         .limit(n)
     )
 
 
-def post_requests(parsed: DataFrame) -> DataFrame:
-    """Parsed lines whose method is exactly POST."""
-    return parsed.where(F.col("method") == "POST")
+def post_requests(lines: DataFrame) -> DataFrame:
+    """Parsed POST lines of raw access-log lines."""
+    return parse_requests_with_method(lines, "POST")
 
 
 def log_post_requests(access_log: DataFrame) -> DataFrame:
     """Every POST with its time (zone left off), client, path, status and size."""
-    parsed = parse_access_table(access_log)
-    return post_requests(parsed).select(
+    return post_requests(access_log).select(
         "line_id",
         F.substring_index("time_raw", " ", 1).alias("time"),
         "client",
@@ -52,20 +51,20 @@ def log_post_requests(access_log: DataFrame) -> DataFrame:
     )
 
 
-def largest_post(parsed: DataFrame) -> DataFrame:
+def largest_post(lines: DataFrame) -> DataFrame:
     """The POST with the largest size (NULL as 0); ties to the greatest whole line."""
     return (
-        post_requests(parsed)
+        post_requests(lines)
         .orderBy(F.desc(F.coalesce("size", F.lit(0))), F.desc("line"))
         .select("client", "path")
         .limit(1)
     )
 
 
-def top_post_client(parsed: DataFrame) -> DataFrame:
+def top_post_client(lines: DataFrame) -> DataFrame:
     """The client with most POSTs and the count; ties to the greatest client."""
     return (
-        post_requests(parsed)
+        post_requests(lines)
         .groupBy("client")
         .agg(F.count(F.lit(1)).alias("requests"))
         .orderBy(F.desc("requests"), F.desc("client"))
@@ -76,15 +75,15 @@ def top_post_client(parsed: DataFrame) -> DataFrame:
 
 def log_largest_response(access_log: DataFrame) -> DataFrame:
     """Client and path of the largest POST response."""
-    return largest_post(parse_access_log(access_log))
+    return largest_post(access_log)
 
 
 def log_top_client(access_log: DataFrame) -> DataFrame:
     """The busiest POST client and its request count."""
-    return top_post_client(parse_access_table(access_log))
+    return top_post_client(access_log)
 
 
-def approx_daily_clients(access_log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_clients(access_log: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Requests and an estimate of distinct clients per UTC day.
 
     The HyperLogLog++ sketch keeps memory per day bounded however many

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from repolens.operators import text as text_ops
-from repolens.sources.logs import parse_access_log
+from repolens.sources.logs import parse_requests_with_method
 from repolens.sources.text_files import read_text_files, read_text_lines
 
 
@@ -24,7 +24,7 @@ def apache_log_report(spark: SparkSession, log_dir: str, out_dir: str) -> DataFr
     name) with its count; all NULL except a count of 0 when there is no POST.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    posts = parse_access_log(read_text_lines(spark, log_dir)).where(F.col("method") == "POST")
+    posts = parse_requests_with_method(read_text_lines(spark, log_dir), "POST")
     listing = posts.select(
         "file",
         "pos",

@@ -28,8 +28,9 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     staged = lines.withColumns(
         {
             "_ob": F.expr(f"instr({line}, '[')"),
-            "_q2": F.expr(f"CASE WHEN instr(reverse({line}), '\"') > 0 "
-                          f"THEN length({line}) - instr(reverse({line}), '\"') + 1 ELSE 0 END"),
+            # Position of the last quote (0 without one): the text after it is
+            # cut off the end, which avoids copying the line in reverse.
+            "_q2": F.expr(f"length({line}) - length(substring_index({line}, '\"', -1))"),
         }
     ).withColumn("_cb", F.expr(f"CASE WHEN _ob > 0 THEN locate(']', {line}, _ob + 1) ELSE 0 END"))
     staged = staged.withColumn("_q1", F.expr(f"locate('\"', {line}, _cb + 1)"))
@@ -58,6 +59,17 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).drop("_ob", "_cb", "_q1", "_q2", "_tail", "_words")
 
 
+def parse_requests_with_method(lines: DataFrame, method: str, line_col: str = "line") -> DataFrame:
+    """Parsed access-log lines whose method is exactly ``method``.
+
+    A line can only have that method if its text contains it, so that cheap
+    substring test runs first and the full parse (which Spark evaluates both
+    in the filter and in the projection) only sees candidate lines.
+    """
+    candidates = lines.where(F.col(line_col).contains(method))
+    return parse_access_log(candidates, line_col).where(F.col("method") == method)
+
+
 ACCESS_COLUMNS = (
     "line_id",
     "log_file",
