@@ -12,11 +12,13 @@ from pyspark.sql import Column, functions as F
 
 # Relative standard deviation asked of distinct-count sketches. Spark's
 # HyperLogLog++ keeps 2^p registers per group, p = ceil(2 * log2(1.106 / rsd)),
-# in every partial aggregate and every streaming state row. 0.015 gives
-# p = 13: 8192 registers (about 6.5 KB) and a standard error near 1.15%, so an
-# error of 5% is more than four standard errors. Small counts are estimated by
-# linear counting and come out nearly exact.
-SKETCH_RSD = 0.015
+# in every partial aggregate and streaming state row. The estimates must stay
+# within 5% (within 1 below 20). Small counts are estimated by linear counting,
+# whose error is the number of register collisions, about n^2 / 2^(p+1); for
+# 20 to 39 values two collisions already break the bound. 0.01 gives p = 14:
+# 16384 registers (about 13 KB per group), two collisions among 39 values
+# about once in a thousand groups, and a standard error of 0.8% for large counts.
+SKETCH_RSD = 0.01
 
 # A word is a maximal run of Unicode letters, digits and underscores.
 WORD_CHARS = r"\p{L}\p{N}_"

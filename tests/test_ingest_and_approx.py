@@ -147,7 +147,7 @@ def test_book_report_leaves_input_and_copies_files(spark, data_root):
     assert sentences == 7
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_estimates_within_bounds(spark, data_root, scale):
     folder = tables_dir(data_root, scale)
     con = duckdb.connect()
