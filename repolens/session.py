@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 STATE_STORE_DEFAULTS = {
@@ -76,3 +76,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Like ``checkpoint()`` this cuts the lineage, so a lost executor never
+    recomputes earlier work. Unlike it, the table read back carries no size
+    estimate inherited from the plan that produced it: without column
+    statistics Spark estimates a join as the product of its inputs, and an
+    iteration that joins its own checkpointed results round after round would
+    carry those products forward until planning itself stalls.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -106,6 +106,35 @@ def test_generations_with_merges_and_a_cycle(spark):
     assert got == {"a": 0, "b": 1, "c": 2, "d": 3, "e": 1, "f": 2, "g": 4, "h": 5, "k": 0, "lone": 0}
 
 
+def test_generations_of_long_chains_merges_and_loops(spark):
+    # A made-up history: long single-parent runs, branches merged back, a loop
+    # of single-parent nodes with a tail below it, and a merge whose parent
+    # chain leads back to the merge itself.
+    import random
+
+    rng = random.Random(7)
+    rows = [("n0", [])]
+    for i in range(1, 1500):
+        ps = [f"n{i - 1}"]
+        if i % 40 == 0:
+            ps.append(f"n{rng.randrange(max(0, i - 300), i - 1)}")
+        rows.append((f"n{i}", ps))
+    rows += [(f"b{i}", [f"n{i * 7}"]) for i in range(50)]
+    rows += [("m", ["b3", "b9", "n1499"])]
+    rows += [("c0", ["c2"]), ("c1", ["c0"]), ("c2", ["c1"]), ("tail", ["c2"]), ("tail2", ["tail"])]
+    rows += [("q", ["r1", "n5"]), ("r1", ["r0"]), ("r0", ["q"]), ("below_q", ["r1"])]
+    rows += [("orphan", ["not-stored"])]
+    expected = brute_generations(rows)
+    nodes = spark.createDataFrame([(r[0],) for r in rows], "id string")
+    present = {r[0] for r in rows}
+    edges = spark.createDataFrame(
+        [(c, p) for c, ps in rows for p in ps if p in present], "child string, parent string"
+    )
+    got = {r.id: r.depth for r in longest_ancestor_chains(nodes, edges).collect()}
+    assert got == expected
+    assert "tail" not in got and "q" not in got and got["n1499"] >= 1499
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_commit_generations_match_recursion(spark, data_root, scale):
     folder = tables_dir(data_root, scale)
