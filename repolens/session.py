@@ -8,13 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
 def build_session(
     master: str | None = None,
     app_name: str = "repolens",
@@ -44,12 +37,6 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Streaming state (join buffers, open windows, sketches) lives in RocksDB
-    # off the JVM heap, and each micro-batch commits only a changelog; a
-    # provider chosen by the caller is left alone.
-    for key, value in STATE_STORE_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
     return spark
 
 
