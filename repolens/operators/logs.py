@@ -96,6 +96,40 @@ def approx_daily_clients(access_log: DataFrame, rsd: float = SKETCH_RSD) -> Data
     )
 
 
+
+# The error-log phrase for a request whose file is missing on the server.
+MISSING_FILE_PHRASE = "File does not exist: "
+
+
+def error_log_missing_paths(errors: DataFrame) -> DataFrame:
+    """Paths reported missing in parsed error-log messages, per path.
+
+    The path is the message text after the first ``File does not exist: ``;
+    when the phrase is wrapped in another message as ``(File does not exist:
+    <dir>)`` the closing parenthesis is dropped. Per path: the number of
+    reports, distinct clients, and the first and last report time. A path
+    reported by a third of all lines is still counted map-side first: the
+    distinct clients come from a (path, client) pre-aggregation.
+    """
+    phrase = MISSING_FILE_PHRASE
+    at = f"instr(message, '{phrase}')"
+    rest = f"substr(message, {at} + {len(phrase)})"
+    path = F.expr(
+        f"CASE WHEN substr(message, {at} - 1, 1) = '(' AND endswith({rest}, ')') "
+        f"THEN substr({rest}, 1, length({rest}) - 1) ELSE {rest} END"
+    )
+    reports = errors.where(F.col("message").contains(phrase)).select("ts", "client", path.alias("path"))
+    return (
+        reports.where(F.col("path") != "")
+        .groupBy("path")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.count_distinct("client").alias("clients"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+    )
+
 # DuckDB statements over views ``access_log`` and ``error_log``; the parse
 # below restates the access-log rules with DuckDB string functions.
 ACCESS_PARSED_SQL = r"""
@@ -184,3 +218,17 @@ SELECT line_id, log_file, line_no, ts,
        CASE WHEN ts IS NOT NULL THEN regexp_extract(line, pat, 5) ELSE line END AS message
 FROM p
 """
+
+ERROR_LOG_MISSING_PATHS_SQL = f"""
+WITH p AS ({PARSE_ERROR_LOG_SQL}),
+m AS (SELECT ts, client, message, strpos(message, 'File does not exist: ') AS hit
+      FROM p WHERE strpos(message, 'File does not exist: ') > 0),
+r AS (SELECT ts, client, message, hit, substr(message, hit + 21) AS rest FROM m),
+q AS (SELECT ts, client,
+             CASE WHEN substr(message, hit - 1, 1) = '(' AND ends_with(rest, ')')
+                  THEN substr(rest, 1, length(rest) - 1) ELSE rest END AS path
+      FROM r)
+SELECT path, count(*) AS reports, count(DISTINCT client) AS clients,
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM q WHERE path <> '' GROUP BY path
+"""

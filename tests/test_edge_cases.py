@@ -222,6 +222,32 @@ def test_error_log_parse(spark):
     assert (got[4].ts, got[4].level, got[4].message) == (None, None, "no time here")
 
 
+
+def test_missing_paths_from_error_messages(spark):
+    from repolens.operators import logs as lo
+
+    lines = [
+        # Made-up error-log lines.
+        "[Mon Jul  2 05:50:02 2018] [error] [client 1.2.3.4] File does not exist: /srv/a.png",
+        "[Mon Jul  2 06:00:00 2018] [error] [client 1.2.3.5] File does not exist: /srv/a.png",
+        "[Tue Jul  3 07:00:00 2018] [info] [client 1.2.3.4] File does not exist: /srv/a.png",
+        "[Tue Jul  3 08:00:00 2018] [info] [client 9.9.9.9] script not found or unable to stat: /cgi/x "
+        "(File does not exist: /cgi)",
+        "[Tue Jul  3 09:00:00 2018] [error] File does not exist: /srv/odd(1)",
+        "[Tue Jul  3 10:00:00 2018] [error] [client 1.2.3.4] file does not exist: /srv/lower",
+        "[Tue Jul  3 11:00:00 2018] [error] [client 1.2.3.4] File does not exist: ",
+        "no time here File does not exist: /srv/untimed",
+        "",
+    ]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "line_id long, line string")
+    got = {r.path: r for r in lo.error_log_missing_paths(parse_error_log(df)).collect()}
+    assert set(got) == {"/srv/a.png", "/cgi", "/srv/odd(1)", "/srv/untimed"}
+    a = got["/srv/a.png"]
+    assert (a.reports, a.clients) == (3, 2)
+    assert (a.first_seen, a.last_seen) == (dt.datetime(2018, 7, 2, 5, 50, 2), dt.datetime(2018, 7, 3, 7, 0))
+    assert (got["/cgi"].reports, got["/cgi"].clients) == (1, 1)
+    assert (got["/srv/odd(1)"].clients, got["/srv/untimed"].first_seen) == (0, None)
+
 def test_text_words_and_fold_law(spark):
     text = "Été didn’t I i_ x2 STRASSE straße i'm"
     df = spark.createDataFrame([(1, "a.txt", text)], "doc_id long, file_name string, text string")
