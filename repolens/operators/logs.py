@@ -97,6 +97,27 @@ def approx_daily_clients(access_log: DataFrame, rsd: float = SKETCH_RSD) -> Data
 
 
 
+
+def access_log_daily_status(access_log: DataFrame) -> DataFrame:
+    """Requests and response bytes per log file, UTC day and status class.
+
+    The class is the status's hundreds digit followed by ``xx`` (``2xx``,
+    ``4xx``) for statuses 100-599. A line whose time or status cannot be read
+    keeps a NULL day or class, so the groups add up to every line. Missing
+    sizes count as 0 bytes. Grouping is a partial aggregate, so one busy
+    server and day is summed in every task before the shuffle.
+    """
+    parsed = parse_access_table(access_log)
+    status_class = F.when(
+        F.col("status").between(100, 599), F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx"))
+    )
+    return parsed.groupBy(
+        "log_file", F.to_date("ts").alias("day"), status_class.alias("status_class")
+    ).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
 # The error-log phrase for a request whose file is missing on the server.
 MISSING_FILE_PHRASE = "File does not exist: "
 
@@ -232,3 +253,11 @@ SELECT path, count(*) AS reports, count(DISTINCT client) AS clients,
        min(ts) AS first_seen, max(ts) AS last_seen
 FROM q WHERE path <> '' GROUP BY path
 """
+
+ACCESS_LOG_DAILY_STATUS_SQL = f"""
+SELECT log_file, CAST(ts AS DATE) AS day,
+       CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' END AS status_class,
+       count(*) AS requests, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+FROM ({ACCESS_PARSED_SQL})
+GROUP BY 1, 2, 3
+"""

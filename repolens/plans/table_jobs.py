@@ -56,6 +56,9 @@ def log_top_client(spark, tables_dir):
     return lg.log_top_client(_table(spark, tables_dir, "access_log"))
 
 
+def access_log_daily_status(spark, tables_dir):
+    return lg.access_log_daily_status(_table(spark, tables_dir, "access_log"))
+
 def error_log_missing_paths(spark, tables_dir):
     return lg.error_log_missing_paths(parse.parse_error_table(_table(spark, tables_dir, "error_log")))
 

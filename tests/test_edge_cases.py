@@ -223,6 +223,28 @@ def test_error_log_parse(spark):
 
 
 
+
+def test_daily_status_classes_keep_every_line(spark):
+    from repolens.operators import logs as lo
+
+    lines = [
+        # Made-up access-log lines.
+        '1.1.1.1 - - [10/Oct/2019:23:55:36 -0200] "GET /a HTTP/1.1" 200 100',
+        '1.1.1.2 - - [11/Oct/2019:01:00:00 +0000] "GET /b HTTP/1.1" 204 -',
+        '1.1.1.3 - - [11/Oct/2019:02:00:00 +0000] "GET /c HTTP/1.1" 404 7',
+        '1.1.1.4 - - [11/Oct/2019:03:00:00 +0000] "GET /d HTTP/1.1" 999 5',
+        '1.1.1.5 - - [not a time] "GET /e HTTP/1.1" 500 3',
+        "garbage",
+    ]
+    df = spark.createDataFrame(
+        [(i, "f", i + 1, l) for i, l in enumerate(lines)], "line_id long, log_file string, line_no long, line string"
+    )
+    got = {(r.day, r.status_class): (r.requests, r.bytes) for r in lo.access_log_daily_status(df).collect()}
+    day = dt.date(2019, 10, 11)
+    assert got == {
+        (day, "2xx"): (2, 100), (day, "4xx"): (1, 7), (day, None): (1, 5), (None, "5xx"): (1, 3), (None, None): (1, 0)
+    }
+
 def test_missing_paths_from_error_messages(spark):
     from repolens.operators import logs as lo
 
