@@ -157,7 +157,7 @@ def test_latest_file_keeps_removed_and_breaks_ties(make):
     assert got == {("f.py", "f", "removed", 0), ("g.py", "f", "modified", 2)}
 
 
-def _reference_vertex_id(text: str) -> int:
+def _python_vertex_id(text: str) -> int:
     first = hashlib.md5(text.encode("utf-8")).hexdigest().lstrip("0")
     return uuid.uuid3(uuid.NAMESPACE_DNS, "x").int and int.from_bytes(
         bytes.fromhex(_uuid3_bytes(first)), "big", signed=True
@@ -174,7 +174,7 @@ def _uuid3_bytes(text: str) -> str:
 @pytest.mark.parametrize("text", ["Ann d", "corvid-labs/hearthr", "Zoë Ødegårdd", "", "x" * 300])
 def test_vertex_id_matches_name_based_uuid(spark, text):
     got = spark.range(1).select(vertex_id(F.lit(text)).alias("id")).collect()[0].id
-    assert got == _reference_vertex_id(text)
+    assert got == _python_vertex_id(text)
 
 
 def test_owners_xor_authors(make):
