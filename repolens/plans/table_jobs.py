@@ -5,7 +5,7 @@ Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from repolens.operators import groups as g
 from repolens.operators import logs as lg
@@ -60,7 +60,10 @@ def access_log_daily_status(spark, tables_dir):
     return lg.access_log_daily_status(_table(spark, tables_dir, "access_log"))
 
 def error_log_missing_paths(spark, tables_dir):
-    return lg.error_log_missing_paths(parse.parse_error_table(_table(spark, tables_dir, "error_log")))
+    # A message holds the phrase only if its line does; this substring test
+    # runs before the parse's regular expression and drops most lines.
+    lines = _table(spark, tables_dir, "error_log").where(F.col("line").contains(lg.MISSING_FILE_PHRASE))
+    return lg.error_log_missing_paths(parse.parse_error_table(lines))
 
 def approx_daily_clients(spark, tables_dir):
     return lg.approx_daily_clients(_table(spark, tables_dir, "access_log"))
