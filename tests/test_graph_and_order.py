@@ -145,6 +145,20 @@ def test_commit_generations_match_recursion(spark, data_root, scale):
     assert max(expected.values()) > 50
 
 
+
+def test_written_rounds_keep_size_estimates_flat(spark):
+    # Each round joins the previous round's table with itself, as the graph
+    # iterations do; the estimate read back must not compound.
+    from repolens.session import materialize
+
+    df = materialize(spark.range(100).select(F.col("id").alias("v"), (F.col("id") + 1).alias("t")), "test-rounds")
+    for _ in range(12):
+        ahead = df.select(F.col("v").alias("t"), F.col("t").alias("t2"))
+        df = materialize(df.join(ahead, "t", "left").select("v", F.coalesce("t2", "t").alias("t")), "test-rounds")
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert size < 10**9
+    assert sorted(r.t for r in df.collect()) == [min(v + 4096, 100) for v in range(100)]
+
 def test_positions_spread_one_hot_key(spark):
     # One key holds most rows; the numbering must match a plain window exactly.
     rows = [(1, p) for p in range(0, 5000, 3)] + [(k, p) for k in range(2, 60) for p in range(k % 7)]
