@@ -192,10 +192,16 @@ def longest_ancestor_chains(nodes: DataFrame, edges: DataFrame, max_rounds: int
         F.coalesce("head", "a").alias("a"),
         (F.coalesce("steps", F.lit(0)) + 1).alias("d"),
     )
-    below_lost = links.join(merges, "v", "left_semi").join(lost.withColumnRenamed("v", "a"), "a", "left_semi")
+    # A merge with a parent that never reached a root or merge lies below a cycle.
+    merges_below_cycles = (
+        links.join(merges, "v", "left_semi")
+        .join(lost.withColumnRenamed("v", "a"), "a", "left_semi")
+        .select("v")
+        .distinct()
+    )
     heads_only = node_ids.join(single.withColumnRenamed("v", "id"), "id", "left_anti")
     head_depths = _longest_weighted_paths(
-        heads_only, merge_links, below_lost.select("v").distinct(), total, max_rounds
+        heads_only, merge_links, merges_below_cycles, total, max_rounds
     )
 
     chain_depths = resolved.join(

@@ -122,6 +122,7 @@ def test_generations_of_long_chains_merges_and_loops(spark):
     rows += [(f"b{i}", [f"n{i * 7}"]) for i in range(50)]
     rows += [("m", ["b3", "b9", "n1499"])]
     rows += [("c0", ["c2"]), ("c1", ["c0"]), ("c2", ["c1"]), ("tail", ["c2"]), ("tail2", ["tail"])]
+    rows += [("mm", ["tail", "n3"]), ("after_mm", ["mm"])]
     rows += [("q", ["r1", "n5"]), ("r1", ["r0"]), ("r0", ["q"]), ("below_q", ["r1"])]
     rows += [("orphan", ["not-stored"])]
     expected = brute_generations(rows)
@@ -132,7 +133,7 @@ def test_generations_of_long_chains_merges_and_loops(spark):
     )
     got = {r.id: r.depth for r in longest_ancestor_chains(nodes, edges).collect()}
     assert got == expected
-    assert "tail" not in got and "q" not in got and got["n1499"] >= 1499
+    assert "tail" not in got and "q" not in got and "after_mm" not in got and got["n1499"] >= 1499
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
