@@ -15,6 +15,7 @@ BATCH_JOBS = [
     cj.commit_day_gaps, cj.branch_points, cj.fork_points, cj.owners_xor_authors, cj.graph_edges, cj.locate_commits,
     cj.dedupe_commits, cj.approx_repo_committers, tj.parse_access_log, tj.log_post_requests, tj.log_top_client,
     tj.text_top_words, tj.group_first_n, tj.group_totals, tj.group_first_n_above,
+    tj.error_log_missing_paths, tj.access_log_daily_status,
 ]
 
 
