@@ -178,3 +178,12 @@ def test_quantiles_within_rank_bounds(spark, data_root):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             assert sum(x <= v for x in xs) >= (q - 0.01) * len(xs)
             assert sum(x >= v for x in xs) >= (1 - q - 0.01) * len(xs)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_status_groups_add_up_to_every_line(spark, data_root, scale):
+    folder = tables_dir(data_root, scale)
+    report = tj.access_log_daily_status(spark, folder).agg(F.sum("requests"), F.sum("bytes")).first()
+    parsed = tj.parse_access_log(spark, folder).agg(F.count(F.lit(1)), F.sum(F.coalesce("size", F.lit(0)))).first()
+    assert tuple(report) == tuple(parsed)
+    assert report[0] == spark.read.parquet(f"{folder}/access_log.parquet").count()
