@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from repolens.llm import piece_encoding, token_files
+from repolens.llm import piece_encoding, quality, token_files, toxicity
+from repolens.llm.labels import in_fold
 from repolens.session import scratch_path
 from repolens.sources.tables import read_table
 
@@ -40,3 +41,30 @@ def token_file_index(
         docs, tokenizer_path or _tokenizer("word_bpe_49k.json"), folder or scratch_path(spark, "tokens"), END_ID
     )
     return token_files.token_checksums(manifest)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document → ``(doc_id, held_out, score, predicted)``.
+
+    Labels of a quarter of the documents, chosen by a checksum of their id, are held out
+    of training. ``predicted`` is 1 from a score of 0.7.
+    """
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = in_fold("doc_id", 4, 2)
+    model = quality.train_quality(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document and where it lies → ``(doc_id, held_out, score, predicted, offenses)``.
+
+    Labels of a third of the documents, chosen by a checksum of their id, are held out
+    of training. ``predicted`` is 1 from a score of 0.7.
+    """
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = in_fold("doc_id", 3, 1)
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "offenses")
