@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from repolens.llm import piece_encoding, quality, token_files, toxicity
+from repolens.llm import piece_encoding, quality, token_files, toxicity, warc
 from repolens.llm.labels import in_fold
 from repolens.session import scratch_path
 from repolens.sources.tables import read_table
@@ -68,3 +68,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, model)
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "offenses")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive every page as WARC and index the archives by reading them back.
+
+    Returns ``(page_id, payload_bytes, payload_digest, record_type, refers_to)``. The files
+    go to ``folder``, by default a new one below the shared checkpoint folder.
+    """
+    pages = read_table(spark, tables_dir, "pages")
+    manifest = warc.write_archives(pages, folder or scratch_path(spark, "archives"))
+    return warc.read_archives(manifest, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
