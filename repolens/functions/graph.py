@@ -1,8 +1,6 @@
 """Graph algorithms over graphs held as DataFrames.
 
-Connected components use min-label propagation with label jumping: each round
-every vertex takes the smallest label among itself and its neighbours, then
-the label of that label. Longest ancestor chains use pointer jumping along
+Connected components merge neighbours in random order until no link is left. Longest ancestor chains use pointer jumping along
 single-parent chains and path doubling between roots and merges. Every round's
 result is written to the session's shared checkpoint folder and read back, so
 neither the plan nor its size estimates grow with the rounds, and a lost
@@ -13,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from repolens.session import checkpoint_root, materialize
+from repolens.session import ScratchTables, checkpoint_root, materialize
 
 
 def _saved(purpose: str):
@@ -21,49 +19,53 @@ def _saved(purpose: str):
     return lambda df: materialize(df, purpose)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest id of its component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` and is
     taken as undirected. Ids may be of any orderable type. Returns ``(id, component)``.
+
+    Each round every vertex that still has a link merges into the first of its
+    neighbours and itself, in an order drawn anew for the round; links then join the
+    merged vertices, and loops and repeats go. A fixed share of the vertices disappears
+    per round on average, whatever the shape of the graph, so even one long chain
+    needs only about the logarithm of its length. The rounds end when no link is left.
     """
-    spark = vertices.sparkSession
+    spark, tables = vertices.sparkSession, ScratchTables()
     checkpoint_root(spark)
-    links = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .transform(_saved("component-links"))
-    )
-    labels = (
-        vertices.select("id").distinct()
-        .select("id", F.col("id").alias("label"))
-        .transform(_saved("component-labels"))
-    )
-    for _ in range(max_rounds):
-        offered = links.join(labels, links["src"] == labels["id"]).select(
-            links["dst"].alias("id"), labels["label"]
-        )
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("id").alias("hop_id"), F.col("label").alias("hop_label"))
-        jumped = (
-            best.join(hop, best["label"] == hop["hop_id"], "left")
-            .select("id", F.least("label", F.coalesce("hop_label", "label")).alias("label"))
-            .transform(_saved("component-labels"))
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    links = tables.save(_both_ways(edges), "component-links")
+    merges: list[DataFrame] = []
+    while links.limit(1).count():
+        drawn = len(merges)
+        by_draw = lambda c: F.struct(F.xxhash64(c, F.lit(drawn)).alias("draw"), F.col(c).alias("id"))
+        first = links.groupBy("src").agg(F.min(by_draw("dst")).alias("first"))
+        into = first.select(F.col("src").alias("id"), F.least("first", by_draw("src"))["id"].alias("into"))
+        merges.append(tables.save(into, "component-merges"))
+        src = merges[-1].select(F.col("id").alias("src"), F.col("into").alias("s"))
+        dst = merges[-1].select(F.col("id").alias("dst"), F.col("into").alias("d"))
+        joined = links.join(src, "src").join(dst, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst"))
+        before, links = links, tables.save(joined.where("src != dst").distinct(), "component-links")
+        tables.drop(before)
+    ids = vertices.select("id").distinct()
+    if not merges:
+        return ids.select("id", F.col("id").alias("component"))
+
+    # Follow the merges from the last round back to the first.
+    roots = merges.pop()
+    while merges:
+        later = roots.select(F.col("id").alias("into"), F.col("into").alias("root"))
+        earlier = merges.pop()
+        after = earlier.join(later, "into", "left").select("id", F.coalesce("root", "into").alias("into"))
+        before, roots = roots, tables.save(after, "component-merges")
+        tables.drop(before, earlier)
+    smallest = roots.groupBy("into").agg(F.min("id").alias("component"))
+    labels = roots.join(smallest, "into").select("id", "component")
+    return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    there = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    return there.unionByName(there.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
 def _jump_to_heads(pointers: DataFrame, total: int, max_rounds: int) -> DataFrame:

@@ -78,3 +78,27 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class ScratchTables:
+    """Intermediate tables of one job, each deleted as soon as the job no longer reads it."""
+
+    def __init__(self) -> None:
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def save(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Like :func:`materialize`, remembering where the table went."""
+        path = scratch_path(df.sparkSession, purpose)
+        df.write.mode("errorifexists").parquet(path)
+        saved = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._paths[id(saved)] = (saved, path)
+        return saved
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that :meth:`save` returned; anything else is left alone."""
+        for table in tables:
+            _, path = self._paths.pop(id(table), (None, None))
+            if path:
+                target = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+                conf = table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+                target.getFileSystem(conf).delete(target, True)
