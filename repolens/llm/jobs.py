@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from repolens.llm import piece_encoding, quality, simhash, token_files, toxicity, warc
+from repolens.llm import line_templates, piece_encoding, quality, simhash, token_files, toxicity, warc
 from repolens.llm.labels import in_fold
 from repolens.session import scratch_path
 from repolens.sources.tables import read_table
@@ -86,3 +86,8 @@ def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = No
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and name its group of near-duplicates by its smallest id."""
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=3, max_bits=3)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, without the lines whose template recurs in ten or more of them."""
+    return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents"))
