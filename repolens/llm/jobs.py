@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from repolens.llm import line_templates, piece_encoding, quality, simhash, token_files, toxicity, warc
+from repolens.llm import decontamination, line_templates, piece_encoding, quality, simhash, token_files, toxicity, warc
 from repolens.llm.labels import in_fold
 from repolens.session import scratch_path
 from repolens.sources.tables import read_table
@@ -91,3 +91,9 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, without the lines whose template recurs in ten or more of them."""
     return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, exactly or with other numbers and names."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_leaks(docs, items)
