@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from repolens.llm import decontamination, line_templates, piece_encoding, quality, simhash, token_files, toxicity, warc
+from repolens.llm import decontamination, line_templates, piece_encoding, quality, repeated_text, simhash, token_files, toxicity, warc
 from repolens.llm.labels import in_fold
 from repolens.session import scratch_path
 from repolens.sources.tables import read_table
@@ -97,3 +97,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, exactly or with other numbers and names."""
     docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return decontamination.find_leaks(docs, items)
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once text of 100 bytes and more that occurred earlier is cut out."""
+    return repeated_text.remove_repeated_text(read_table(spark, tables_dir, "documents"), length=100)
