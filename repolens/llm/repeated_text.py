@@ -34,7 +34,7 @@ _PLACE_BITS, _COUNT_BITS = 31, 7
 _KEYS = (1 << 24) - 1  # hashes that tell texts with one document id apart: the top bits of a place
 _NO_ID = -(1 << 63)  # stands for a missing document id, before all others
 
-SEGMENTS = "anchor long, text long, doc long, place long"
+SEGMENTS = "anchor long, text long, doc long, place long, route long"
 CUTS = "doc long, place long, anchor long"
 
 
@@ -96,7 +96,7 @@ def _unplaced(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _batch(schema: str, *columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [part.split()[0] for part in schema.split(", ")])
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [part.split()[0] for part in schema.split(", ")])
 
 
 def _cut_up(length: int, gram: int):
@@ -117,8 +117,20 @@ def _cut_up(length: int, gram: int):
 
 
 def _joined(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Segments of some documents, each distinct one once; later copies get no anchor: they go in any case.
+
+    So a segment that is everywhere sends one row per group of documents to the task of its anchor, and its
+    copies travel by document.
+    """
     anchor, text, doc, place = (np.concatenate(column) for column in zip(*held))
-    return _batch(SEGMENTS, anchor.view(np.int64), text.view(np.int64), doc, place)
+    order = np.lexsort((place, doc, text, anchor))
+    anchor, text, doc, place = (column[order] for column in (anchor.view(np.int64), text.view(np.int64), doc, place))
+    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    copy = ~new & ((doc != doc[lead]) | (place != place[lead]))
+    some = new | copy  # the rest are repeated rows
+    route = np.where(copy, doc, anchor)
+    return _batch(SEGMENTS, pa.array(anchor, mask=copy).filter(some), text[some], doc[some], place[some], route[some])
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,6 +143,10 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kept = [np.empty(0, np.int64)] * 4  # the anchor's first segment, then the text's
     told = False  # whether the anchor's first segment has been given out
     for batch in batches:
+        if batch.column(0).null_count:
+            copies = batch.filter(batch.column(0).is_null())
+            yield _batch(CUTS, copies.column(2), copies.column(3), copies.column(0))
+            batch = batch.filter(batch.column(0).is_valid())
         if not batch.num_rows:
             continue
         anchor, text, doc, place = (np.concatenate([k, batch.column(i).to_numpy()]) for i, k in enumerate(kept))
@@ -243,7 +259,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, gram: int = 32) -> DataFr
     texts = _keyed(docs)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     segments = texts.where(F.octet_length("data") >= length).mapInArrow(_cut_up(length, gram), SEGMENTS)
-    ordered = segments.repartition(parts, "anchor").sortWithinPartitions("anchor", "text", "doc", "place")
+    ordered = segments.repartition(parts, "route").sortWithinPartitions("anchor", "text", "doc", "place")
     cuts = materialize(ordered.mapInArrow(_compare, CUTS), "repeated-segments")
 
     key = F.shiftright("place", _PLACE_BITS + _COUNT_BITS)
