@@ -77,7 +77,9 @@ def commit_day_gaps(commits: DataFrame, committer: str | None = None) -> DataFra
     days = copies.groupBy("committer", "day").agg(F.min(F.struct("ts", "sha", "_id")).alias("first"))
     prev_day = F.lag("day").over(Window.partitionBy("committer").orderBy("day"))
     days = days.withColumn("gap", F.coalesce(F.datediff("day", prev_day), F.lit(0)))
-    joined = copies.join(days, ["committer", "day"])
+    days = days.select(F.col("committer").alias("_committer"), F.col("day").alias("_day"), "first", "gap")
+    # A commit without a time has no day; it still has its row.
+    joined = copies.join(days, (F.col("committer") == F.col("_committer")) & F.col("day").eqNullSafe(F.col("_day")))
     is_first = F.struct("ts", "sha", "_id") == F.col("first")
     gaps = F.when(
         is_first,

@@ -135,13 +135,16 @@ def contribution_components(commits: DataFrame) -> DataFrame:
 def fork_families(commits: DataFrame) -> DataFrame:
     """Repositories grouped into families linked by cross-repository parent links.
 
-    The family is the smallest ``owner/name`` among the linked repositories.
+    The family is the smallest ``owner/name`` among the linked repositories. All repositories that hold
+    a commit or a child of it belong together if there are both, so each is linked to
+    the smallest of them instead of to every other: a commit kept in k forks gives k links.
     """
-    links = (
-        fork_points(commits)
-        .select(F.col("repo_name").alias("src"), F.col("child_repo_name").alias("dst"))
-        .distinct()
-    )
+    holders = commits.select("sha", full_repo().alias("repo"), F.lit(True).alias("holds"))
+    heirs = commits.select(F.explode("parents.sha").alias("sha"), full_repo().alias("repo"), F.lit(False).alias("holds"))
+    involved = holders.unionByName(heirs).where("sha is not null and repo is not null").distinct()
+    shared = involved.groupBy("sha").agg(F.min("repo").alias("least"), F.min("holds").alias("all"), F.max("holds").alias("any"))
+    shared = shared.where("any and not all").select("sha", "least")
+    links = involved.join(shared, "sha").select(F.col("repo").alias("src"), F.col("least").alias("dst")).distinct()
     repos = commits.select(full_repo().alias("id")).where(F.col("id").isNotNull()).distinct()
     families = connected_components(repos, links)
     return families.select(F.col("id").alias("repo"), F.col("component").alias("family"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from repolens.operators import text as text_ops
 from repolens.sources.logs import parse_requests_with_method
+from repolens.sources.shared_files import open_system, qualified
 from repolens.sources.text_files import read_text_files, read_text_lines
 
 
@@ -61,9 +62,7 @@ def _write_files(root: str):
 
     def write(batches):
         import pandas as pd
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(root)
+        filesystem, base = open_system(root)
         for batch in batches:
             for name, text in zip(batch["file"], batch["text"]):
                 target = f"{base.rstrip('/')}/{name}"
@@ -89,6 +88,6 @@ def book_report(spark: SparkSession, book_dir: str, out_dir: str, n_sentences: i
     first = text_ops.text_sentences(chapters, n_sentences)
     first.coalesce(1).select("sentence").write.mode("errorifexists").text(f"{out_dir}/sentences")
     fixed = chapters.select(F.col("file_name").alias("file"), text_ops.replace_lone_i(F.col("text")).alias("text"))
-    target = f"{out_dir.rstrip('/')}/chapters"
+    target = qualified(spark, f"{out_dir.rstrip('/')}/chapters")
     fixed.mapInPandas(_write_files(target), "file string, bytes long").agg(F.count(F.lit(1))).collect()
     return text_ops.text_top_words(chapters)

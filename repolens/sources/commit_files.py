@@ -17,9 +17,22 @@ from repolens.functions.schemas import commit_schema, geo_schema
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
+def _is_one_value(text: Column, opening: str, closing: str, kind: str) -> Column:
+    """True when ``text`` is one well-formed JSON value between two brackets, and nothing else.
+
+    As the only element of an array, a value followed by more text no longer parses or has company. Text that itself
+    closes that array and opens another is parsed again inside an object, where it cannot.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", JSON_OPTIONS)) == 1
+    inside = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {kind}", JSON_OPTIONS)["value"]
+    reopens = text.rlike(rf"\{closing}\s*\]\s*,\s*\[\s*\{opening}")
+    bounded = text.rlike(rf"\A\s*\{opening}") & text.rlike(rf"\{closing}\s*\z")
+    return F.coalesce(bounded & alone & (~reopens | inside.isNotNull()), F.lit(False))
+
+
 def _is_object(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object."""
-    return F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull()
+    return _is_one_value(text, "{", "}", "struct<sha: string>")
 
 
 def read_json_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,8 +101,10 @@ def ingest_commits_json(spark: SparkSession, input_dir: str, out_dir: str) -> Da
         .text(input_dir, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
     )
-    well_formed = F.try_parse_json(F.col("text")).isNotNull()
-    is_array = F.ltrim(F.col("text")).startswith("[")
+    is_array = F.col("text").rlike(r"\A\s*\[")
+    well_formed = F.when(is_array, _is_one_value(F.col("text"), "[", "]", "array<struct<sha: string>>")).otherwise(
+        _is_object(F.col("text"))
+    )
     records = F.when(is_array, F.from_json(F.col("text"), ArrayType(schema), JSON_OPTIONS)).otherwise(
         F.array(F.from_json(F.col("text"), schema, JSON_OPTIONS))
     )

@@ -144,7 +144,7 @@ def parse_error_log(error_log: DataFrame, line_col: str = "line") -> DataFrame:
     and the whole line as message.
     """
     line = F.col(line_col)
-    pattern = r"^\[(\w{3}) +(\w{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4})\](?: \[([^\]]*)\])?(?: \[client ([^\]]*)\])?(?: (.*))?$"
+    pattern = r"(?s)\A\[(\w{3}) +(\w{3} +\d{1,2} \d{2}:\d{2}:\d{2} \d{4})\](?: \[([^\]]*)\])?(?: \[client ([^\]]*)\])?(?: (.*))?\z"
     matched = line.rlike(pattern)
     raw_time = F.regexp_replace(F.regexp_extract(line, pattern, 2), " +", " ")
     ts = F.when(matched, F.try_to_timestamp(raw_time, F.lit(ERROR_TIME_FORMAT)))

@@ -19,9 +19,9 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file below ``root`` → ``(file, pos, line)``.
 
     Lines end at ``\\n``; a carriage return before it is removed; empty lines
-    are kept. ``pos`` strictly increases along a file: it is the byte offset of
+    are kept. ``pos`` strictly increases along a file: it is twice the byte offset of
     the line's input split plus the line's index inside that split (a split of
-    n bytes has fewer than n lines). The per-split numbering is a window over
+    n bytes has at most n + 1 lines). The per-split numbering is a window over
     one split at a time, so no task ever holds more than one split.
     """
     raw = (
@@ -39,7 +39,7 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     line = F.col("line")
     return raw.select(
         _relative_path(F.col("_uri"), root).alias("file"),
-        (F.col("_block") + F.col("_rid") - F.min("_rid").over(split)).alias("pos"),
+        (2 * F.col("_block") + F.col("_rid") - F.min("_rid").over(split)).alias("pos"),
         F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line).alias("line"),
     )
 

@@ -337,3 +337,43 @@ def test_list_null_rules(spark):
     assert {(r.student_id, r.holds) for r in g.group_forall(df).collect()} == {(1, False), (2, False), (3, False)}
     folds = {(r.student_id, r.left, r.right) for r in g.group_fold(df, -8).collect()}
     assert (2, -8, -8) in folds
+
+
+def test_lines_hold_exactly_one_json_object(spark):
+    from repolens.sources.commit_files import parse_geo_lines
+
+    good = '{"sha":"a","createdAt":"2020-01-01T00:00:00Z","continent":"Asia"}'
+    lines = {  # made up for the test: lines with text before, between or after records
+        good: True, f"  {good}  ": True, good[:-1] + ',"sha":"b"}': True, '{"x":[[{"a":1}],[{"b":2}]],' + good[1:]: True,
+        good + " junk": False, good + "}": False, good + good: False, f"{good},{good}": False, f"{good}],[{good}": False,
+        f'{good},"x":{good}': False, f"[{good}]": False, "": False, "{": False,
+    }
+    df = spark.createDataFrame([(k,) for k in lines], "line string")
+    assert {r["line"]: r["valid"] for r in parse_geo_lines(df).collect()} == lines
+
+
+def test_a_commit_without_a_time_keeps_its_row_in_the_gaps(spark):
+    from repolens.operators.commits import commit_day_gaps
+
+    schema = "_id string, sha string, commit struct<committer: struct<name: string, date: timestamp>>"
+    rows = [("1", "a", (("Ada", None),)), ("2", "b", (("Ada", dt.datetime(2020, 1, 1)),)), ("3", "c", (("Ada", dt.datetime(2020, 1, 4)),))]
+    got = {r["sha"]: r["time_diff"] for r in commit_day_gaps(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"a": 0, "b": 0, "c": 3}
+
+
+def test_error_messages_keep_line_ends(spark):
+    from repolens.sources.logs import parse_error_log
+
+    line = "[Mon Jan 06 10:00:00 2020] [error] [client 1.2.3.4] a\rb\r"
+    row = parse_error_log(spark.createDataFrame([(line,)], "line string")).first()
+    assert (row["client"], row["message"]) == ("1.2.3.4", "a\rb\r")
+
+
+def test_a_commit_kept_in_many_forks_makes_one_family(spark):
+    from repolens.operators.lineage import fork_families
+
+    url = "https://api.gitforge.example/repos/{}/x/commits/{}"
+    schema = "sha string, url string, parents array<struct<sha: string>>"
+    rows = [("p", url.format(f"o{i}", "p"), []) for i in range(40)] + [("c", url.format("z", "c"), [("p",)]), ("q", url.format("y", "q"), [])]
+    got = {r["repo"]: r["family"] for r in fork_families(spark.createDataFrame(rows, schema)).collect()}
+    assert len(got) == 42 and got["y/x"] == "y/x" and {f for r, f in got.items() if r != "y/x"} == {"o0/x"}
