@@ -42,7 +42,7 @@ _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seekable
 _FOOTER = struct.Struct("<IBI")  # frames, descriptor, magic
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 _WITH_CHECKSUMS = 0x80
-_MAX_WORDS = 400_000  # remembered per task process
+_MAX_WORDS = 900_000  # remembered per task process
 
 MANIFEST = "path string, first_id long, n_docs long, n_ids long"
 
