@@ -10,15 +10,10 @@ import datetime as dt
 
 from pyspark.sql import Column, functions as F
 
-# Relative standard deviation asked of distinct-count sketches. Spark's
-# HyperLogLog++ keeps 2^p registers per group, p = ceil(2 * log2(1.106 / rsd)),
-# in every partial aggregate and streaming state row. The estimates must stay
-# within 5% (within 1 below 20). Small counts are estimated by linear counting,
-# whose error is the number of register collisions, about n^2 / 2^(p+1); for
-# 20 to 39 values two collisions already break the bound. 0.01 gives p = 14:
-# 16384 registers (about 13 KB per group), two collisions among 39 values
-# about once in a thousand groups, and a standard error of 0.8% for large counts.
-SKETCH_RSD = 0.01
+# Log2 of the slots of distinct-count sketches. A sketch lists its first values, which
+# counts them almost exactly in a few bytes each, and only grows to all slots for large
+# counts, whose standard error is then about 0.8%.
+SKETCH_LOG_SLOTS = 14
 
 # A word is a maximal run of Unicode letters, digits and underscores.
 WORD_CHARS = r"\p{L}\p{N}_"
@@ -91,3 +86,12 @@ def utc_timestamp(value: dt.datetime) -> Column:
 def day_label(ts: Column) -> Column:
     """Day of a timestamp as ``dd-MM-yyyy``."""
     return F.date_format(ts, "dd-MM-yyyy")
+
+
+def distinct_estimate(value: Column) -> Column:
+    """Aggregate: an estimate of the number of distinct non-NULL values.
+
+    Values are hashed first, since sketches skip empty strings.
+    """
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LOG_SLOTS)).cast("double")

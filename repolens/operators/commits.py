@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from repolens.functions.columns import (
-    SKETCH_RSD,
     author_name,
     bare_name,
     commit_time,
     committer_name,
+    distinct_estimate,
     extension_or_name,
     extension_or_unknown,
     full_repo,
@@ -327,10 +327,10 @@ def repo_file_history(commits: DataFrame, repository: str) -> DataFrame:
     )
 
 
-def approx_repo_committers(commits: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_repo_committers(commits: DataFrame) -> DataFrame:
     """Commits and an estimate of distinct committers per ``owner/name``.
 
-    HyperLogLog++ sketches merge map-side, so memory per group stays bounded
+    HyperLogLog sketches merge map-side, so memory per group stays bounded
     however many commits a repository has.
     """
     return (
@@ -339,7 +339,7 @@ def approx_repo_committers(commits: DataFrame, rsd: float = SKETCH_RSD) -> DataF
         .groupBy("repo")
         .agg(
             F.count(F.lit(1)).alias("commits"),
-            F.approx_count_distinct("committer", rsd).cast("double").alias("committers_estimate"),
+            distinct_estimate(F.col("committer")).alias("committers_estimate"),
         )
     )
 

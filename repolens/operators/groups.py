@@ -50,18 +50,18 @@ def group_pass_count(grades: DataFrame, minimum: int = 4, mean_num: int = 23, me
 def group_head_equals_rest(grades: DataFrame) -> DataFrame:
     """The smallest student whose first grade equals the sum of the others, with the list length."""
     per_student = _graded(grades).groupBy(KEY).agg(
-        F.min(F.struct("pos", "grade")).alias("head"),
+        F.min_by("grade", "pos").alias("head"),
         F.sum("grade").alias("s"),
         F.count(F.lit(1)).alias("length"),
     )
-    qualifying = per_student.where(F.col("head.grade") * 2 == F.col("s"))
+    qualifying = per_student.where(F.col("head") * 2 == F.col("s"))
     return qualifying.orderBy(KEY).select(KEY, "length").limit(1)
 
 
 def group_first_match(grades: DataFrame, divisor: int = 4) -> DataFrame:
     """First grade divisible by ``divisor`` per student, NULL if none."""
-    hit = F.when(F.col("grade") % divisor == 0, F.struct("pos", "grade"))
-    return grades.groupBy(KEY).agg(F.min(hit).alias("m")).select(KEY, F.col("m.grade").alias("value"))
+    hit = F.when(F.col("grade") % divisor == 0, F.col("pos"))
+    return grades.groupBy(KEY).agg(F.min_by("grade", hit).alias("value"))
 
 
 def group_first_n(grades: DataFrame, n: int = 10) -> DataFrame:
@@ -72,7 +72,7 @@ def group_first_n(grades: DataFrame, n: int = 10) -> DataFrame:
 
 def group_last(grades: DataFrame) -> DataFrame:
     """The grade at each student's largest ``pos`` (NULL kept)."""
-    return grades.groupBy(KEY).agg(F.max(F.struct("pos", "grade")).alias("m")).select(KEY, F.col("m.grade").alias("grade"))
+    return grades.groupBy(KEY).agg(F.max_by("grade", "pos").alias("grade"))
 
 
 def group_alternate_matches(grades: DataFrame) -> DataFrame:

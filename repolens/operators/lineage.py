@@ -79,21 +79,21 @@ def fork_points(commits: DataFrame) -> DataFrame:
 def owners_xor_authors(commits: DataFrame) -> DataFrame:
     """Names that are a repository owner or a commit author, but not both.
 
-    One scan tags each name with its role; a grouped min/max keeps names seen
-    in exactly one role.
+    One scan tags each name with a bit for its role; names whose bits add up to
+    both roles go.
     """
     roles = commits.select(
         F.explode(
             F.array(
-                F.struct(owner().alias("name"), F.lit("owner").alias("role")),
-                F.struct(author_name().alias("name"), F.lit("author").alias("role")),
+                F.struct(owner().alias("name"), F.lit(1).alias("role")),
+                F.struct(author_name().alias("name"), F.lit(2).alias("role")),
             )
         ).alias("r")
     ).select("r.name", "r.role").where(F.col("name").isNotNull())
     return (
         roles.groupBy("name")
-        .agg(F.min("role").alias("lo"), F.max("role").alias("hi"))
-        .where(F.col("lo") == F.col("hi"))
+        .agg(F.bit_or("role").alias("roles"))
+        .where(F.col("roles") < 3)
         .select("name")
     )
 

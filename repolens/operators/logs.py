@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from repolens.functions.columns import SKETCH_RSD
+from repolens.functions.columns import distinct_estimate
 from repolens.sources.logs import parse_access_table, parse_requests_with_method
 
 DEFAULT_NEEDLE = "File does not exist"
@@ -83,16 +83,16 @@ def log_top_client(access_log: DataFrame) -> DataFrame:
     return top_post_client(access_log)
 
 
-def approx_daily_clients(access_log: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_daily_clients(access_log: DataFrame) -> DataFrame:
     """Requests and an estimate of distinct clients per UTC day.
 
-    The HyperLogLog++ sketch keeps memory per day bounded however many
+    The HyperLogLog sketch keeps memory per day bounded however many
     requests a day has.
     """
     parsed = parse_access_table(access_log).where(F.col("ts").isNotNull() & F.col("client").isNotNull())
     return parsed.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("client", rsd).cast("double").alias("clients_estimate"),
+        distinct_estimate(F.col("client")).alias("clients_estimate"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from repolens.operators import text as text_ops
 from repolens.sources.logs import parse_requests_with_method
 from repolens.sources.shared_files import open_system, qualified
-from repolens.sources.text_files import read_text_files, read_text_lines
+from repolens.sources.text_files import read_text_files, scan_text_lines
 
 
 def _field(col: str) -> "F.Column":
@@ -25,10 +25,11 @@ def apache_log_report(spark: SparkSession, log_dir: str, out_dir: str) -> DataFr
     name) with its count; all NULL except a count of 0 when there is no POST.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    posts = parse_requests_with_method(read_text_lines(spark, log_dir), "POST")
+    posts = parse_requests_with_method(scan_text_lines(spark, log_dir), "POST")
     listing = posts.select(
         "file",
-        "pos",
+        "block",
+        "row",
         F.concat_ws(
             ",",
             F.coalesce(F.substring_index("time_raw", " ", 1), F.lit("-")),
@@ -38,7 +39,7 @@ def apache_log_report(spark: SparkSession, log_dir: str, out_dir: str) -> DataFr
             _field("size"),
         ).alias("record"),
     )
-    listing.orderBy("file", "pos").select("record").write.mode("errorifexists").text(f"{out_dir}/post_requests")
+    listing.orderBy("file", "block", "row").select("record").write.mode("errorifexists").text(f"{out_dir}/post_requests")
     per_client = posts.groupBy("client").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct(F.coalesce("size", F.lit(0)).alias("size"), "line", "client", "path")).alias("best"),

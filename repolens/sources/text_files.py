@@ -15,6 +15,26 @@ def _relative_path(file_uri: Column, root: str) -> Column:
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
+def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every file below ``root`` → ``(file, block, row, line)``, without a shuffle.
+
+    Sorting by ``(file, block, row)`` gives file order: ``block`` is the byte offset of the line's
+    input split, and ``row`` increases along a split. Lines end as in :func:`read_text_lines`.
+    """
+    line = F.col("value")
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(root)
+        .select(
+            _relative_path(F.col("_metadata.file_path"), root).alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line).alias("line"),
+        )
+    )
+
+
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file below ``root`` → ``(file, pos, line)``.
 
@@ -24,24 +44,8 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     n bytes has at most n + 1 lines). The per-split numbering is a window over
     one split at a time, so no task ever holds more than one split.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(root)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_block"),
-        )
-        .withColumn("_rid", F.monotonically_increasing_id())
-    )
-    split = Window.partitionBy("_uri", "_block")
-    line = F.col("line")
-    return raw.select(
-        _relative_path(F.col("_uri"), root).alias("file"),
-        (2 * F.col("_block") + F.col("_rid") - F.min("_rid").over(split)).alias("pos"),
-        F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line).alias("line"),
-    )
+    first = F.min("row").over(Window.partitionBy("file", "block"))
+    return scan_text_lines(spark, root).select("file", (2 * F.col("block") + F.col("row") - first).alias("pos"), "line")
 
 
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:

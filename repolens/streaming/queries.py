@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from repolens.functions.columns import SKETCH_RSD, commit_time, committer_name, day_label, full_repo
+from repolens.functions.columns import commit_time, committer_name, day_label, distinct_estimate, full_repo
 
 DEFAULT_LATENESS = "7 days"
 
@@ -181,12 +181,12 @@ def added_then_removed(commits: DataFrame, lateness: str = DEFAULT_LATENESS) ->
     return adds.join(removes, cond, "left_semi").select("repository", "filename")
 
 
-def approx_daily_committers(commits: DataFrame, lateness: str = DEFAULT_LATENESS, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_daily_committers(commits: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Per ``owner/name`` and UTC day: commits and an estimate of distinct committers."""
     rows = _timed(commits, lateness).select("ts", full_repo().alias("repo"), committer_name().alias("committer"))
     daily = rows.groupBy("repo", F.window("ts", "1 day").alias("day")).agg(
         F.count(F.lit(1)).alias("commits"),
-        F.approx_count_distinct("committer", rsd).cast("double").alias("committers_estimate"),
+        distinct_estimate(F.col("committer")).alias("committers_estimate"),
     )
     return daily.select("repo", day_label(F.col("day.start")).alias("date"), "commits", "committers_estimate")
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
-import uuid
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,9 +160,7 @@ def test_latest_file_keeps_removed_and_breaks_ties(make):
 
 def _python_vertex_id(text: str) -> int:
     first = hashlib.md5(text.encode("utf-8")).hexdigest().lstrip("0")
-    return uuid.uuid3(uuid.NAMESPACE_DNS, "x").int and int.from_bytes(
-        bytes.fromhex(_uuid3_bytes(first)), "big", signed=True
-    )
+    return int.from_bytes(bytes.fromhex(_uuid3_bytes(first)), "big", signed=True)
 
 
 def _uuid3_bytes(text: str) -> str:
@@ -305,25 +304,29 @@ def grades(spark, lists):
     return spark.createDataFrame(rows, "student_id long, pos long, grade long")
 
 
-def test_list_examples(spark):
-    assert g.group_first_n_above(grades(spark, {1: [4, 1, 3, 2, 6, 2, 8, 2, 1, 4]}), 2, 5).collect()[0].average == 5
-    assert g.group_first_n_above(grades(spark, {1: list(range(40))}), 25, 10).collect()[0].total == 305
-    passing = {1: [5, 10, 6, 7, 8, 4], 2: [9, 3, 5, 6, 7, 5], 3: [5, 8, 7, 9, 6, 10], 4: [5, 5, 5, 6, 6, 5]}
-    assert g.group_pass_count(grades(spark, passing)).collect()[0].groups == 2
-    heads = {1: [5, 4, 3, 2, 1, 6], 2: [10, 4, 3, 2, 1], 3: [4, 1, 2, -1]}
-    assert [tuple(r) for r in g.group_head_equals_rest(grades(spark, heads)).collect()] == [(2, 5)]
-    assert g.group_first_match(grades(spark, {1: [6, 13, 8, 10, 12]}), 4).collect()[0].value == 8
-    firsts = [r.grade for r in g.group_first_n(grades(spark, {1: list(range(1, 21))}), 10).orderBy("pos").collect()]
-    assert firsts == list(range(1, 11))
-    alternate = g.group_alternate_matches(grades(spark, {1: list(range(11))})).orderBy("pos").collect()
-    assert [r.grade for r in alternate] == [0, 4, 8]
-    fold = g.group_fold(grades(spark, {1: [1, 5, 3, 6], 2: []}), -8).collect()
-    assert {(r.student_id, r.left, r.right) for r in fold} == {(1, -23, -15)}
-    zipped = g.group_zip(grades(spark, {1: [1, 3, 5, 7]}), grades(spark, {1: [2, 4, 6, 8], 2: [1]})).orderBy("n")
-    assert [(r.left_value, r.right_value) for r in zipped.collect()] == [(1, 2), (3, 4), (5, 6), (7, 8)]
-    appended = g.group_append(grades(spark, {1: [1, 3, 5]}), grades(spark, {1: [2, 4], 2: [9]})).collect()
-    assert sorted((r.student_id, r.pos, r.grade) for r in appended) == [
-        (1, 0, 1), (1, 1, 3), (1, 2, 5), (1, 3, 2), (1, 4, 4), (2, 0, 9)]
+def test_lists_match_plain_python(spark):
+    rng = random.Random(8)
+    draw = lambda k: [rng.randint(4 if k % 3 else -3, 12) for _ in range(rng.randint(1, 15))]
+    first, second = ({k: draw(k) for k in range(start, 40)} for start in (0, 5))
+    first[17] = [sum(first[17]), *first[17]]
+    one, two = grades(spark, first), grades(spark, second)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+
+    above = {k: [v for v in values if v > 2][:5] for k, values in first.items()}
+    assert rows(g.group_first_n_above(one)) == [(k, sum(v), sum(v) // len(v) if v else None) for k, v in above.items()]
+    passing = [k for k, v in first.items() if min(v) >= 4 and 4 * sum(v) >= 23 * len(v)]
+    assert rows(g.group_pass_count(one)) == [(len(passing),)] and passing
+    heads = [(k, len(v)) for k, v in first.items() if 2 * v[0] == sum(v)]
+    assert rows(g.group_head_equals_rest(one)) == heads[:1] and heads
+    assert rows(g.group_first_match(one)) == [(k, next((x for x in v if x % 4 == 0), None)) for k, v in first.items()]
+    assert rows(g.group_last(one)) == [(k, v[-1]) for k, v in first.items()]
+    assert rows(g.group_first_n(one, 3)) == [(k, 10 * i, x) for k, v in first.items() for i, x in enumerate(v[:3])]
+    even = {k: [(10 * i, x) for i, x in enumerate(v) if x % 2 == 0] for k, v in first.items()}
+    assert rows(g.group_alternate_matches(one)) == [(k, *x) for k, v in even.items() for x in v[::2]]
+    right = {k: functools.reduce(lambda total, x: x - total, reversed(v), -8) for k, v in first.items()}
+    assert rows(g.group_fold(one)) == [(k, -8 - sum(v), right[k]) for k, v in first.items()]
+    assert rows(g.group_zip(one, two)) == [(k, n + 1, *x) for k in second for n, x in enumerate(zip(first[k], second[k]))]
+    assert rows(g.group_append(one, two)) == [(k, n, x) for k in first for n, x in enumerate(first[k] + second.get(k, []))]
 
 
 def test_list_null_rules(spark):

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from repolens.functions.records import flatten_commits
 from repolens.plans import commit_jobs as cj
 from repolens.plans import reports
+from repolens.sources.logs import parse_requests_with_method
+from repolens.sources.text_files import scan_text_lines
 from repolens.plans import table_jobs as tj
 from repolens.sources import commit_files
 from repolens.sources.logs import write_access_csv
@@ -123,8 +125,20 @@ def test_apache_report_writes_listing_in_file_order(spark, data_root):
     assert (row.largest_client, row.largest_path) == (big.client, big.path)
     listing = spark.read.text(f"{root}/out/post_requests").collect()
     assert row.post_requests == posts.count() == len(listing)
-    expected_first = posts.orderBy("line_id").first()
-    assert listing[0].value.startswith(f"{expected_first.time},{expected_first.client},")
+    stored = spark.read.parquet(f"{folder}/access_log.parquet").select("line_id", "log_file", "line_no")
+    expected = [
+        ",".join("-" if r[c] is None else str(r[c]) for c in ("time", "client", "path", "status", "size"))
+        for r in posts.join(stored, "line_id").orderBy("log_file", "line_no").collect()
+    ]
+    assert [r.value for r in listing] == expected
+
+
+def test_the_apache_report_keeps_posts_before_any_shuffle(spark):
+    root = fresh_dir()
+    with open(f"{root}/a.log", "w") as out:
+        out.write("x\n")
+    plan = parse_requests_with_method(scan_text_lines(spark, root), "POST")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Filter" in plan
 
 
 def test_book_report_leaves_input_and_copies_files(spark, data_root):

@@ -46,3 +46,11 @@ def test_first_n_limits_each_task_before_the_shuffle(spark, data_root):
     df._jdf.queryExecution().executedPlan()
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+SMALL_AGGREGATES = [cj.owners_xor_authors, tj.group_last, tj.group_first_match, tj.group_head_equals_rest]
+
+
+@pytest.mark.parametrize("job", SMALL_AGGREGATES, ids=lambda j: j.__name__)
+def test_small_aggregates_do_not_sort(spark, data_root, job):
+    assert "SortAggregate" not in plan_text(job(spark, tables_dir(data_root, "sf0.001")))
