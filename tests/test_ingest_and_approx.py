@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from repolens.functions.records import flatten_commits
 from repolens.plans import commit_jobs as cj
 from repolens.plans import reports
-from repolens.sources.logs import parse_requests_with_method
-from repolens.sources.text_files import scan_text_lines
 from repolens.plans import table_jobs as tj
 from repolens.sources import commit_files
-from repolens.sources.logs import write_access_csv
-from repolens.sources.text_files import read_text_lines
+from repolens.sources.logs import parse_requests_with_method, write_access_csv
+from repolens.sources.text_files import read_text_lines, scan_text_lines
 
 from .conftest import spark_rows, tables_dir
 
