@@ -2,8 +2,10 @@
 
 Lines are sorted into a tree of fixed depth: first by their number of words, then by their leading
 words, in which numbers are masked. Lines of one leaf are compared word by
-word: a word that many documents have at its position is fixed, any other is a variable field. The fixed words and their
-positions are the line's template. A template found in enough documents is boilerplate: it stays in the first document that has
+word. A line's words are ranked by how many documents of the leaf have them at their position. The upper half is fixed, with
+every word as frequent as the last of it; the rest are variable fields. A field's values are rarer than the words around
+it however many documents there are, so the result does not depend on the size of the corpus. The fixed words and their positions
+are the line's template. A template found in enough documents is boilerplate: it stays in the first document that has
 it and is dropped from the others.
 
 Everything is expressed in Spark's own functions. Counting uses hashes; the text of a line is only looked up
@@ -55,12 +57,16 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_wor
         spelt.select("form", "leaf", "n", "doc_id", F.size("words").alias("size"), F.posexplode("words").alias("at", "word")),
         "line-words",
     )
-    fixed = words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs)
-    shared = words.join(fixed.where(~F.col("word").contains(_ANY)).drop("docs"), ["leaf", "at", "word"])
+    # A word of fewer documents cannot belong to a template that recurs.
+    common = words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs)
+    shared = words.join(common.where(~F.col("word").contains(_ANY)), ["leaf", "at", "word"])
     templates = shared.groupBy("form", "leaf", "n", "doc_id", "size").agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "word")))).alias("template"), F.count(F.lit(1)).alias("kept")
+        F.sort_array(F.collect_list(F.struct("docs", "at", "word")), asc=False).alias("ranked")
     )
-    templates = templates.where(F.col("kept") * 2 >= F.col("size"))
+    half = F.ceil(F.col("size") / 2).cast("int")
+    templates = templates.where(F.size("ranked") >= half).withColumn("least", F.get("ranked", half - 1)["docs"])
+    fixed = F.transform(F.filter("ranked", lambda w: w["docs"] >= F.col("least")), lambda w: F.struct(w["at"], w["word"]))
+    templates = templates.select("form", "leaf", "n", "doc_id", F.xxhash64(F.sort_array(fixed)).alias("template"))
     total = templates.groupBy("leaf", "template").agg(F.sum("n").alias("docs"), F.min("doc_id").alias("first"))
     total = total.where(F.col("docs") >= min_docs).select("leaf", "template", "first")
     varied = templates.select("leaf", "template", "form").join(total, ["leaf", "template"]).select("form", "first")

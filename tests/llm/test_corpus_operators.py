@@ -133,6 +133,13 @@ def test_lines_with_variable_fields_recur(spark, odd, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_frequent_field_values_do_not_split_a_template(spark):
+    for size in (60, 600):  # each name and place is in 6 or 60 documents, each pair of them in at most 6
+        rows = [(i, f"Posted in news by {WORDS[i % 10]} from {WORDS[i // 10 % 10]} for all our readers") for i in range(size)]
+        got = line_templates.drop_recurring_lines(_docs(spark, rows)).where("text != ''").collect()
+        assert [r["doc_id"] for r in got] == [0]
+
+
 def test_archives_round_trip_for_every_range_size(spark):
     rows = [(1, "u", "x" * 500), (2, "v", "x" * 500), (-3, None, None), (None, "a", "b"), (5, "é f", "\x1f\x8b\x08" * 60), (6, "s", "short"), (7, "s", "short")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
