@@ -9,7 +9,7 @@ are the line's template. A template found in enough documents is boilerplate: it
 it and is dropped from the others.
 
 Everything is expressed in Spark's own functions. Counting uses hashes; the text of a line is only looked up
-where its leaf recurs and the line itself does not.
+where its leaf recurs and has different lines.
 """
 
 from __future__ import annotations
@@ -46,11 +46,11 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_wor
     forms = materialize(forms.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")), "line-forms")
     known = forms.where(F.col("n") >= min_docs).select("form", "first")
 
-    # Lines that do not recur themselves, in leaves that do: find their variable fields.
+    # Different lines in leaves that recur: find their variable fields. Lines that recur themselves support their template too.
     leaves = forms.groupBy("leaf").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("forms"))
     leaves = leaves.where((F.col("total") >= min_docs) & (F.col("forms") > 1)).select("leaf")
-    rare = forms.where(F.col("n") < min_docs).join(leaves, "leaf").select("form", "n", F.col("first").alias("doc_id"))
-    spelt = lines.select("doc_id", "form", "leaf", "line").join(rare, ["doc_id", "form"])
+    varied = forms.join(leaves, "leaf").select("form", "n", F.col("first").alias("doc_id"))
+    spelt = lines.select("doc_id", "form", "leaf", "line").join(varied, ["doc_id", "form"])
     spelt = spelt.groupBy("form", "leaf", "n", "doc_id").agg(F.any_value("line").alias("line"))
     spelt = spelt.withColumn("words", F.split("line", " "))
     words = materialize(
@@ -66,12 +66,15 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_wor
     half = F.ceil(F.col("size") / 2).cast("int")
     templates = templates.where(F.size("ranked") >= half).withColumn("least", F.get("ranked", half - 1)["docs"])
     fixed = F.transform(F.filter("ranked", lambda w: w["docs"] >= F.col("least")), lambda w: F.struct(w["at"], w["word"]))
-    templates = templates.select("form", "leaf", "n", "doc_id", F.xxhash64(F.sort_array(fixed)).alias("template"))
-    total = templates.groupBy("leaf", "template").agg(F.sum("n").alias("docs"), F.min("doc_id").alias("first"))
-    total = total.where(F.col("docs") >= min_docs).select("leaf", "template", "first")
-    varied = templates.select("leaf", "template", "form").join(total, ["leaf", "template"]).select("form", "first")
-
-    dropped = places.join(known.unionByName(varied), "form").where("doc_id != first")
+    templates = templates.select("form", "n", F.xxhash64("leaf", F.sort_array(fixed)).alias("template"))
+    often = templates.groupBy("template").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs).select("template")
+    templates = materialize(templates.join(often, "template").select("form", "template"), "line-templates")
+    # A document with several lines of one template counts once.
+    total = places.select("form", "doc_id").join(templates, "form").select("template", "doc_id").distinct().groupBy("template")
+    total = total.agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first")).where(F.col("docs") >= min_docs)
+    known = known.unionByName(templates.join(total, "template").select("form", "first"))
+
+    dropped = places.join(known.groupBy("form").agg(F.min("first").alias("first")), "form").where("doc_id != first")
     return dropped.select("doc_id", "text_key", "line_no")
 
 

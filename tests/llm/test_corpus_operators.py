@@ -140,6 +140,14 @@ def test_frequent_field_values_do_not_split_a_template(spark):
         assert [r["doc_id"] for r in got] == [0]
 
 
+def test_a_dominant_field_value_supports_its_template(spark):
+    rows = [(i, f"Posted in news by {'admin' if i < 30 else WORDS[i - 30]} for all our readers") for i in range(35)]
+    # One document with many lines of one kind is not many documents.
+    rows += [(100, "\n".join(f"Add a spoon of {word} to the bowl" for word in WORDS)), (101, "Add a spoon of sugar to the bowl")]
+    got = line_templates.drop_recurring_lines(_docs(spark, rows)).where("text != ''").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == [rows[0], *rows[-2:]]
+
+
 def test_archives_round_trip_for_every_range_size(spark):
     rows = [(1, "u", "x" * 500), (2, "v", "x" * 500), (-3, None, None), (None, "a", "b"), (5, "é f", "\x1f\x8b\x08" * 60), (6, "s", "short"), (7, "s", "short")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
