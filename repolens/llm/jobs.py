@@ -89,7 +89,7 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents, without the lines whose template recurs in ten or more of them."""
+    """All documents, without lines whose template recurs in ten or more and long lines repeated in two."""
     return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents"))
 
 

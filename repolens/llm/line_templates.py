@@ -6,7 +6,8 @@ word. A line's words are ranked by how many documents of the leaf have them at t
 every word as frequent as the last of it; the rest are variable fields. A field's values are rarer than the words around
 it however many documents there are, so the result does not depend on the size of the corpus. The fixed words and their positions
 are the line's template. A template found in enough documents is boilerplate: it stays in the first document that has
-it and is dropped from the others.
+it and is dropped from the others. A long line is a passage that two documents do not share by chance: it
+is dropped from the second document on, if it is repeated exactly, numbers included.
 
 Everything is expressed in Spark's own functions. Counting uses hashes; the text of a line is only looked up
 where its leaf recurs and has different lines.
@@ -21,25 +22,36 @@ from repolens.session import materialize
 _NUMBER, _ANY = "[0-9]+", "#"
 
 
-def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """Every line of enough words: where it is, its leaf in the tree, a hash, and the line with numbers masked."""
+def _lines(docs: DataFrame, depth: int, min_words: int, passage_words: int) -> DataFrame:
+    """Every line of enough words: where it is, its leaf in the tree, a hash, and the line with numbers masked.
+
+    ``passage`` is a hash of the line as it stands if it has more than ``passage_words`` words, otherwise NULL.
+    """
     rows = docs.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("text_key"),
-        F.posexplode(F.split(F.regexp_replace("text", _NUMBER, _ANY), "\n")).alias("line_no", "line"),
+        F.posexplode(F.split("text", "\n")).alias("line_no", "raw"),
+    )
+    blanks = F.length("raw") - F.length(F.replace("raw", F.lit(" "), F.lit("")))
+    long = F.when(blanks >= passage_words, F.size(F.filter(F.split("raw", " "), lambda w: w != "")) > passage_words)
+    rows = rows.where(blanks >= min_words - 1).select(
+        "doc_id", "text_key", "line_no", F.regexp_replace("raw", _NUMBER, _ANY).alias("line"),
+        F.when(long, F.xxhash64("raw")).alias("passage"),
     )
     words = F.split("line", " ")
     leaf = F.transform(F.array(words), lambda w: F.xxhash64(F.size(w), *(F.get(w, F.lit(i)) for i in range(depth))))[0]
-    enough = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= min_words - 1
-    return rows.where(enough).select("doc_id", "text_key", "line_no", "line", leaf.alias("leaf"), F.xxhash64("line").alias("form"))
+    return rows.select("doc_id", "text_key", "line_no", "line", "passage", leaf.alias("leaf"), F.xxhash64("line").alias("form"))
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_words: int = 3) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, min_docs: int = 10, depth: int = 3, min_words: int = 3, passage_words: int = 50
+) -> DataFrame:
     """Lines to drop → ``(doc_id, text_key, line_no)``, ``text_key`` being ``xxhash64(text)``.
 
     A template recurs if at least ``min_docs`` documents have it and at least half of its words
-    are fixed. Lines of fewer than ``min_words`` words are never dropped.
+    are fixed. A line of more than ``passage_words`` words recurs if two documents have it exactly.
+    Lines of fewer than ``min_words`` words are never dropped.
     """
-    lines = _lines(docs, depth, min_words)
+    lines = _lines(docs, depth, min_words, passage_words)
     places = materialize(lines.drop("line"), "line-places")
     # One row per distinct line from here on: a line that is everywhere weighs no more than another.
     forms = places.select("leaf", "form", "doc_id").distinct().groupBy("leaf", "form")
@@ -75,16 +87,21 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_wor
     known = known.unionByName(templates.join(total, "template").select("form", "first"))
 
     dropped = places.join(known.groupBy("form").agg(F.min("first").alias("first")), "form").where("doc_id != first")
-    return dropped.select("doc_id", "text_key", "line_no")
+    passages = places.where("passage is not null").groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = places.join(passages.where("first != last"), "passage").where("doc_id != first")
+    where = ["doc_id", "text_key", "line_no"]
+    return dropped.select(where).unionByName(repeated.select(where)).distinct()
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_words: int = 3) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, min_docs: int = 10, depth: int = 3, min_words: int = 3, passage_words: int = 50
+) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; all rows and other columns stay as they were.
 
     See :func:`recurring_lines` for what recurs. A document may end up with an empty text. NULL texts
     and rows without an id are left alone; repeated rows are treated alike.
     """
-    lost = recurring_lines(docs, min_docs, depth, min_words)
+    lost = recurring_lines(docs, min_docs, depth, min_words, passage_words)
     lost = lost.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set("line_no").alias("_lost")
     )

@@ -148,6 +148,14 @@ def test_a_dominant_field_value_supports_its_template(spark):
     assert sorted((r["doc_id"], r["text"]) for r in got) == [rows[0], *rows[-2:]]
 
 
+def test_long_passages_go_from_the_second_document_on(spark):
+    long, short = (" ".join(random.Random(7).choices(WORDS, k=k)) for k in (51, 50))
+    rows = [(i, f"{WORDS[i]} opens\n{long}\n{short}\n{long} {i}\n{f'{i} ' * 60}") for i in range(3)]
+    got = {r["doc_id"]: r["text"].split("\n") for r in line_templates.drop_recurring_lines(_docs(spark, rows)).collect()}
+    expected = {i: text.split("\n") for i, text in rows}
+    assert got == {i: [line for line in lines if i == 0 or line != long] for i, lines in expected.items()}
+
+
 def test_archives_round_trip_for_every_range_size(spark):
     rows = [(1, "u", "x" * 500), (2, "v", "x" * 500), (-3, None, None), (None, "a", "b"), (5, "é f", "\x1f\x8b\x08" * 60), (6, "s", "short"), (7, "s", "short")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
