@@ -2,12 +2,13 @@
 
 Texts are turned into templates: numbers, capitalised words and units become typed placeholders, other words
 lose their case and punctuation. Windows of consecutive template words are looked up by hash among the benchmark's. A match
-counts only if its words are equal and its slots are consistent: within one document each value in the question must
+counts only if its words are equal and its slots are consistent: within one occurrence each value in the question must
 always correspond to the same value in the text, and no two to the same.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -102,12 +103,37 @@ class BenchmarkIndex:
             item_id, asked, forms, total = self.items[number]
             if len({j for j, _, _ in found}) < min_share * total:
                 continue
+            seen, slots = self._best_occurrence(found, asked, forms, words, min_share * total)
+            if seen >= min_share * total:
+                yield item_id, seen / total, slots
+
+    def _best_occurrence(self, found, asked, forms, words, least: float) -> tuple[int, dict[str, str]]:
+        """The most windows of an item that one occurrence holds with consistent slots, and the slots' values.
+
+        Windows of one occurrence lie equally far into the text and into the item, but for words put in or left out. So
+        each shift between the two is tried with slots of its own, nearer shifts first. An item whose
+        parts are scattered over the text is tried last, as one occurrence.
+        """
+        found.sort(key=lambda match: (match[1] - match[0], match[0]))
+        shifts = [i - j for j, i, _ in found]
+        every, best = len({j for j, _, _ in found}), (0, {})
+        for shift in [*dict.fromkeys(shifts), None]:
+            if best[0] == every or shift is None and best[0] >= least:
+                break
+            if shift is None:
+                near = sorted(found)
+            else:
+                near = found[bisect_left(shifts, shift - len(asked)) : bisect_right(shifts, shift + len(asked))]
+                if len(near) < least or len(near) <= best[0]:
+                    continue
+                near.sort(key=lambda match: (abs(match[1] - match[0] - shift), match[0]))
             seen, there, back = set(), {}, {}
-            for j, i, width in sorted(found):
+            for j, i, width in near:
                 if j not in seen and self._consistent(asked[j : j + width], forms[j : j + width], words[i : i + width], there, back):
                     seen.add(j)
-            if len(seen) >= min_share * total:
-                yield item_id, len(seen) / total, there
+            if len(seen) > best[0]:
+                best = len(seen), there
+        return best
 
     @staticmethod
     def _consistent(asked, forms, words, there: dict[str, str], back: dict[str, str]) -> bool:

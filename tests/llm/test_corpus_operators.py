@@ -76,6 +76,17 @@ def test_questions_with_other_names_and_numbers_are_found(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_a_similar_sentence_does_not_hide_a_copy():
+    ask = "when {0} walks along the river bank for {1} km each morning then how far does {0} walk in {2} days at that pace"
+    item, opening = ask.format("Anna", 12, 5), "when Bob walks along the river bank for 9 km he rests."
+    index, templates = decontamination.BenchmarkIndex([(1, item)], 8), decontamination.Templates()
+    longer = item.replace("each morning", "each and every morning")
+    for text, least in ((f"{opening} {item}", 1), (f"{item} {opening}", 1), (f"{opening} {longer}", 0.5)):
+        ((item_id, share, slots),) = index.leaks(text.split(), templates(text.split()), 0.5)
+        assert item_id == 1 and share >= least and slots == {"Anna": "Anna", "12": "12", "5": "5"}
+    assert not list(index.leaks(opening.split(), templates(opening.split()), 0.5))
+
+
 def test_quality_and_toxicity_predict_held_out_labels(spark, data_root, odd, empty):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
