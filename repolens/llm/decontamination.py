@@ -4,13 +4,17 @@ Texts are turned into templates: numbers, capitalised words and units become typ
 lose their case and punctuation. Windows of consecutive template words are looked up by hash among the benchmark's. A match
 counts only if its words are equal and its slots are consistent: within one occurrence each value in the question must
 always correspond to the same value in the text, and no two to the same.
+
+Short items and windows of mostly slots would match any text of their shape. They are looked up by their exact
+words instead, and so is text in scripts without blanks, where every character is a word.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,6 +31,9 @@ _UNITS = frozenset(
     "euro euros percent % $ € £ degrees celsius fahrenheit kmh mph km/h m/s".split()
 )
 _EDGES = ".,;:!?\"'()[]{}«»“”‘’…*#&"
+# Thai, Lao, Burmese, Khmer, kana and Han, with their punctuation.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff"
+_HAS_UNSPACED, _PIECES = re.compile(f"[{_UNSPACED}]"), re.compile(f"[{_UNSPACED}]|[^\\s{_UNSPACED}]+")
 _MAX_WORDS = 400_000  # remembered per task process
 LEAKS = "doc_id long, item_id long, share double, slots map<string, string>"
 
@@ -41,17 +48,27 @@ def placeholder(word: str) -> str:
     return "<name>" if bare[0].isupper() else bare.lower()
 
 
+def bare_word(word: str) -> str:
+    """The word itself without punctuation around it."""
+    return word.strip(_EDGES) or word
+
+
+def exact_words(text: str) -> list[str]:
+    """Words between blanks; in scripts without blanks, characters."""
+    return _PIECES.findall(text) if not text.isascii() and _HAS_UNSPACED.search(text) else text.split()
+
+
 class Templates:
     """Template words of texts as hashes, each distinct word worked out once."""
 
-    def __init__(self) -> None:
-        self.known: dict[str, int] = {}
+    def __init__(self, form: Callable[[str], str] = placeholder) -> None:
+        self.form, self.known = form, {}
 
     def __call__(self, words: list[str]) -> np.ndarray:
         if len(self.known) > _MAX_WORDS:
             self.known.clear()
         for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh64_intdigest(placeholder(word)) | 1
+            self.known[word] = xxhash.xxh64_intdigest(self.form(word)) | 1
         return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
 
 
@@ -64,23 +81,34 @@ def _windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def _usable(words: list[str], size: int) -> list[int]:
+    """Where the windows start that a template can tell from chance: of four words and more, at most half of them slots."""
+    width, forms = min(size, len(words)), [placeholder(word) for word in words]
+    starts = range(len(words) - width + 1) if width >= 4 else ()
+    return [j for j in starts if sum(f[0] != "<" for f in forms[j : j + width]) * 2 >= width]
+
+
+def needs_exact(text: str, size: int) -> bool:
+    """Whether templates cannot serve the whole item."""
+    words = text.split()
+    return bool(words) and (exact_words(text) != words or len(_usable(words, size)) < max(len(words) - size, 0) + 1)
+
+
 class BenchmarkIndex:
-    """The windows of a block of benchmark items, sorted by hash."""
+    """The windows of a block of benchmark items, sorted by hash: as templates, or with ``exact`` by their words."""
 
-    def __init__(self, items: list[tuple[int, str]], size: int):
-        self.size, self.items = size, []
-        templates, parts = Templates(), defaultdict(list)
+    def __init__(self, items: list[tuple[int, str]], size: int, exact: bool = False):
+        self.size, self.items, self.form = size, [], bare_word if exact else placeholder
+        templates, parts = Templates(self.form), defaultdict(list)
         for item_id, text in items:
-            words = text.split()
+            words = exact_words(text) if exact else text.split()
             width = min(size, len(words))
-            forms = [placeholder(word) for word in words]
-            # A window with mostly slots would match any text of that shape.
-            usable = [j for j in range(len(words) - width + 1) if sum(f[0] != "<" for f in forms[j : j + width]) * 2 >= width]
-            if width < 4 or not usable:
+            usable = list(range(len(words) - width + 1)) if exact else _usable(words, size)
+            if not words or not usable:
                 continue
             hashes = _windows(templates(words), width)
             parts[width].append((hashes[usable], np.full(len(usable), len(self.items)), np.array(usable)))
-            self.items.append((item_id, words, forms, len(usable)))
+            self.items.append((item_id, words, [self.form(word) for word in words], len(usable)))
         self.tables = {}
         for width, found in parts.items():
             hashes, item, at = (np.concatenate(column) for column in zip(*found))
@@ -135,14 +163,13 @@ class BenchmarkIndex:
                 best = len(seen), there
         return best
 
-    @staticmethod
-    def _consistent(asked, forms, words, there: dict[str, str], back: dict[str, str]) -> bool:
+    def _consistent(self, asked, forms, words, there: dict[str, str], back: dict[str, str]) -> bool:
         """Whether the window's words are equal and its slots agree with those before; if so they are added."""
         new = {}
         for ours, form, word in zip(asked, forms, words):
-            if placeholder(word) != form:
+            if self.form(word) != form:
                 return False
-            if form[0] == "<" and form != "<unit>":
+            if self.form is placeholder and form[0] == "<" and form != "<unit>":
                 ours, word = ours.strip(_EDGES), word.strip(_EDGES)
                 if new.get(ours, there.get(ours, word)) != word or back.get(word, ours) != ours:
                     return False
@@ -158,8 +185,9 @@ def find_leaks(
     """Pairs of a document and a benchmark item it contains → ``(doc_id, item_id, share, slots)``.
 
     ``share`` is the part of the item's windows found with consistent slots, at least ``min_share``; ``slots`` maps
-    the question's numbers and names to the document's. Items of fewer than four words, or mostly of slots, cannot be
-    told from chance and are not searched; NULL texts count as empty, repeated rows are searched each.
+    the question's numbers and names to the document's. Items of fewer than four words, windows mostly of slots and text
+    without blanks are found by their exact words only, with no slots; an item of one word is in every document that has the
+    word. NULL texts count as empty, repeated rows are searched each.
 
     The items go to the tasks in blocks of about ``block_chars`` characters, every block against all
     documents, so a task's memory does not depend on the benchmark's size.
@@ -178,12 +206,17 @@ def _search(docs: DataFrame, block: DataFrame, window: int, min_share: float) ->
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, templates = BenchmarkIndex(shared.value, window), Templates()
+        rest = [(item_id, text) for item_id, text in shared.value if needs_exact(text, window)]
+        exact, spelt = BenchmarkIndex(rest, window, exact=True), Templates(bare_word)
         for keys, texts in text_groups(batches):
             found = []
             for key, text in zip(keys, texts):
                 words = text.split()
-                for item_id, share, slots in index.leaks(words, templates(words), min_share):
-                    found.append((key, item_id, share, list(slots.items())))
+                leaks = list(index.leaks(words, templates(words), min_share))
+                if rest:
+                    words, known = exact_words(text), {item_id for item_id, _, _ in leaks}
+                    leaks += [leak for leak in exact.leaks(words, spelt(words), min_share) if leak[0] not in known]
+                found += [(key, item_id, share, list(slots.items())) for item_id, share, slots in leaks]
             columns = zip(*found) if found else ([], [], [], [])
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.map_(pa.string(), pa.string())]
             arrays = [pa.array(list(column), kind) for column, kind in zip(columns, kinds)]

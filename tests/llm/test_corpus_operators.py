@@ -87,6 +87,15 @@ def test_a_similar_sentence_does_not_hide_a_copy():
     assert not list(index.leaks(opening.split(), templates(opening.split()), 0.5))
 
 
+def test_items_without_a_usable_template_are_found_exactly(spark):
+    texts = ["12 + 7 = 19", "Anna Bob Carl Dora Emil", "boiling point", "农夫有十二只羊，卖掉了五只，还剩几只？", "3 < 5"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(i, f"他问：{text}答案是七。" if i == 3 else f"it says {text}, as before") for i, text in enumerate(texts)]
+    rows += [(10, "it says 13 + 7 = 20, as before"), (11, "Anna Bob Carl Dora Otto"), (12, "point boiling"), (13, "农夫有一只狗。"), (14, None)]
+    got = decontamination.find_leaks(_docs(spark, rows), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in got) == [(i, i, 1.0) for i in range(5)]
+
+
 def test_quality_and_toxicity_predict_held_out_labels(spark, data_root, odd, empty):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
