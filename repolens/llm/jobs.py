@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from repolens.llm import decontamination, line_templates, piece_encoding, quality, repeated_text, simhash, token_files, toxicity, warc
+from repolens.llm import (
+    decontamination, line_templates, overlap_join, piece_encoding, quality, repeated_text, simhash, token_files, toxicity, warc, whitening,
+)
 from repolens.llm.labels import in_fold
 from repolens.session import scratch_path
 from repolens.sources.tables import read_table
@@ -102,3 +104,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once text of 100 bytes and more that occurred earlier is cut out."""
     return repeated_text.remove_repeated_text(read_table(spark, tables_dir, "documents"), length=100)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their five-word n-grams."""
+    return overlap_join.similar_documents(read_table(spark, tables_dir, "documents"), words=5, percent=80)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four directions of largest variance, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
