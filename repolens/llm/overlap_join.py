@@ -3,8 +3,8 @@
 Documents and n-grams form a sparse matrix of zeros and ones, and the product of the matrix with its transpose
 holds every pair's overlap. It is worked out block by block, rare columns first:
 
-- An n-gram of one document adds to no overlap. Such columns go, and with them every document that is left with
-  too few n-grams for any partner.
+- An n-gram of one document adds to no overlap. Documents with too many of them for any partner are set aside,
+  most after a first block of columns, and such columns go.
 - Two similar documents share an n-gram among the rarest of both. Only these columns are multiplied to
   find pairs. A pair is discarded once the n-grams that come before the shared one exceed what the two
   sizes allow to differ.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -26,6 +27,7 @@ from repolens.functions.graph import connected_components
 from repolens.session import ScratchTables
 
 _CHUNK_DOCS = 1000
+_FIRST_BLOCK = 0.3  # share of the columns that decide which documents are set aside
 _SEED = 42
 
 
@@ -48,54 +50,86 @@ def word_ngrams(text: str, words: int = 5) -> np.ndarray:
     return np.unique((total ^ (total >> np.uint64(31))).view(np.int64))
 
 
-def shared_ngrams(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Every document's number of n-grams, and for those that can have a partner the n-grams others have too.
+def _deal(docs: DataFrame) -> DataFrame:
+    """Deal documents into chunks of about the same number → ``(chunk, doc_id, text)``.
 
-    Returns ``(doc_id, n, set_id, grams)``. ``grams`` is ordered from rare to frequent, the same way in all documents, and NULL,
-    like ``set_id``, where fewer than ``percent`` of the n-grams occur in other documents. Equal sets have equal ``set_id``.
-
-    Documents are dealt into chunks. Each chunk asks once for an n-gram's frequency however many of its documents
-    have it, so a frequent n-gram costs a row per chunk, not per document.
+    Each chunk asks once for an n-gram's frequency however many of its documents have it, so a
+    frequent n-gram costs a row per chunk, not per document.
     """
-    texts = docs.select("doc_id", "text")
-    chunks = -(-texts.count() // _CHUNK_DOCS) or 1
-    key = F.coalesce("doc_id", F.xxhash64("text"))
-    dealt = texts.select(F.pmod(F.xxhash64(key), F.lit(chunks)).alias("chunk"), "doc_id", "text")
+    chunks = -(-docs.count() // _CHUNK_DOCS) or 1
+    key = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+    return docs.select(F.pmod(key, F.lit(chunks)).alias("chunk"), "doc_id", "text")
+
+
+def _frequencies(dealt: DataFrame, words: int, below: int) -> DataFrame:
+    """For each chunk, how often its n-grams with hashes up to ``below`` occur in all chunks, if more than once."""
 
     def ask(table: pa.Table) -> pa.Table:
-        grams, counts = np.unique(
-            np.concatenate([word_ngrams(text.as_py() or "", words) for text in table["text"]]), return_counts=True
-        )
-        chunk = np.full(len(grams), table["chunk"][0].as_py())
-        return pa.table({"chunk": chunk, "gram": grams, "n": counts.astype(np.int32)})
+        found = np.concatenate([word_ngrams(text.as_py() or "", words) for text in table["text"]])
+        grams, counts = np.unique(found[found <= below], return_counts=True)
+        return pa.table({"chunk": np.full(len(grams), table["chunk"][0].as_py()), "gram": grams, "n": counts.astype(np.int32)})
 
     asked = dealt.groupBy("chunk").applyInArrow(ask, "chunk long, gram long, n int")
     frequency = F.expr("sum(n) OVER (PARTITION BY gram)").alias("frequency")
-    answers = asked.select("chunk", "gram", frequency).where("frequency > 1")
+    return asked.select("chunk", "gram", frequency).where("frequency > 1")
+
+
+def _look_up(grams: np.ndarray, answer: pa.Table) -> np.ndarray:
+    """Frequencies of the n-grams, 0 for those that occur once. The answer is sorted by n-gram."""
+    known = answer["gram"].to_numpy()
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.where(known[at] == grams, answer["frequency"].to_numpy()[at], 0) if len(known) else np.zeros(len(grams), np.int64)
+
+
+def _set_aside(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Count every document's n-grams and set aside documents that cannot have a partner → ``(doc_id, n, text)``.
+
+    Looks at one block of columns only. A document with more n-grams of its own there than may differ in all is set
+    aside: its ``text`` is NULL, as it is for texts without words.
+    """
+    dealt = _deal(docs)
+    below = int((_FIRST_BLOCK - 0.5) * 2**64)
 
     def choose(part: pa.Table, answer: pa.Table) -> pa.Table:
-        known, frequencies = answer["gram"].to_numpy(), answer["frequency"].to_numpy()
-        order = np.argsort(known)
-        known, frequencies = known[order], frequencies[order]
-        sizes, sets, kept = [], [], []
+        answer = answer.sort_by("gram")
+        sizes, out = [], []
         for text in part["text"]:
             grams = word_ngrams(text.as_py() or "", words)
-            at = np.searchsorted(known, grams)
-            at[at == len(known)] = 0
-            common = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+            own = int((_look_up(grams[grams <= below], answer) == 0).sum())
+            sizes.append(len(grams))
+            out.append(len(grams) == 0 or 100 * (len(grams) - own) < percent * len(grams))
+        texts = pa.compute.if_else(pa.array(out), None, part["text"].combine_chunks())
+        return pa.table({"doc_id": part["doc_id"].cast(pa.int64()), "n": pa.array(sizes, pa.int64()), "text": texts})
+
+    answers = _frequencies(dealt, words, below)
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(choose, "doc_id long, n long, text string")
+
+
+def _shared_ngrams(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The n-grams that each document shares with others → ``(doc_id, n, set_id, grams)``.
+
+    ``grams`` is ordered from rare to frequent, the same way in all documents, and NULL, like ``set_id``, where fewer
+    than ``percent`` of the n-grams occur in other documents. Equal sets have equal ``set_id``.
+    """
+    dealt = _deal(docs)
+
+    def choose(part: pa.Table, answer: pa.Table) -> pa.Table:
+        answer = answer.sort_by("gram")
+        sizes, sets, kept = [], [], []
+        for text in part["text"]:
+            grams = word_ngrams(text.as_py(), words)
+            often = _look_up(grams, answer)
+            shared = grams[often > 0]
+            enough = 100 * len(shared) >= percent * len(grams)
             sizes.append(len(grams))
-            if len(grams) and 100 * int(common.sum()) >= percent * len(grams):
-                shared, often = grams[common], frequencies[at[common]]
-                sets.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                kept.append(shared[np.lexsort((shared, often))])
-            else:
-                sets.append(None)
-                kept.append(None)
+            sets.append(xxhash.xxh3_128_digest(grams.tobytes()) if enough else None)
+            kept.append(shared[np.lexsort((shared, often[often > 0]))] if enough else None)
         return pa.table({
-            "doc_id": part["doc_id"].cast(pa.int64()), "n": pa.array(sizes, pa.int64()),
+            "doc_id": part["doc_id"], "n": pa.array(sizes, pa.int64()),
             "set_id": pa.array(sets, pa.binary()), "grams": pa.array(kept, pa.list_(pa.int64())),
         })
 
+    answers = _frequencies(dealt, words, 2**63 - 1)
     schema = "doc_id long, n long, set_id binary, grams array<long>"
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(choose, schema)
 
@@ -144,7 +178,8 @@ def _links(sets: DataFrame, percent: int, tables: ScratchTables) -> DataFrame:
     leaders = columns.select("gram", F.explode(F.array_distinct(F.array("centre", "drawn"))).alias("leader")).select("gram", "leader.*")
     links = _similar(may_match(heads, leaders).select(ends), sets, percent)
     ids = sets.select(F.col("set_id").alias("id"))
-    groups = tables.save(connected_components(ids, tables.save(links, "first-links")), "first-groups")
+    links = tables.save(links, "first-links")
+    groups = tables.save(connected_components(ids, links), "first-groups")
 
     # What can still join two groups: pairs in which one set is outside the column's main group.
     grouped = heads.join(groups.withColumnRenamed("id", "set_id"), "set_id")
@@ -152,6 +187,7 @@ def _links(sets: DataFrame, percent: int, tables: ScratchTables) -> DataFrame:
     grouped = grouped.join(main, "gram").withColumn("outside", F.col("component") != F.col("main")).drop("main")
     mixed = grouped.where("outside").select("gram").distinct()
     grouped = tables.save(grouped.join(mixed, "gram", "left_semi"), "open-columns")
+    tables.drop(heads, columns, links)
     # Of two positions that add up to at most what may differ, one is at most half of it.
     early = grouped.where(F.col("pos") * 2 <= F.col("n") * (100 - percent) / percent)
     rest = may_match(early.where("outside"), grouped).unionByName(may_match(early.where("NOT outside"), grouped.where("outside")))
@@ -159,7 +195,9 @@ def _links(sets: DataFrame, percent: int, tables: ScratchTables) -> DataFrame:
     named = lambda end: groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_group"))
     joining = links.join(named("src"), "src").join(named("dst"), "dst")
     joining = joining.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"))
-    merged = connected_components(groups.select(F.col("component").alias("id")), tables.save(joining, "last-links"))
+    joining = tables.save(joining, "last-links")
+    tables.drop(grouped)
+    merged = connected_components(groups.select(F.col("component").alias("id")), joining)
     merged = merged.select(F.col("id").alias("component"), F.col("component").alias("merged"))
     return groups.join(merged, "component").select("id", F.col("merged").alias("component"))
 
@@ -173,7 +211,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     without an id get NULL as ``component_id`` only if no document of their group has one.
     """
     tables = ScratchTables()
-    marked = tables.save(shared_ngrams(docs, words, percent), "shared-ngrams")
+    counted = tables.save(_set_aside(docs.select("doc_id", "text"), words, percent), "counted-ngrams")
+    marked = tables.save(_shared_ngrams(counted.where("text IS NOT NULL"), words, percent), "shared-ngrams")
     equal = marked.where("grams IS NOT NULL").groupBy("set_id")
     sets = tables.save(
         equal.agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("grams").alias("grams")), "ngram-sets"
@@ -182,6 +221,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     named = sets.select("set_id", "first").join(groups, sets["set_id"] == groups["id"]).drop("id")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     member = named.join(smallest, "component").select("set_id", "component_id")
-    alone = marked.where("grams IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    linked = marked.where("grams IS NOT NULL").join(member, "set_id").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    return alone.unionByName(linked)
+    size = F.col("n").alias("n_shingles")
+    alone = counted.where("text IS NULL").unionByName(marked.where("grams IS NULL"), allowMissingColumns=True)
+    alone = alone.select("doc_id", size, F.col("doc_id").alias("component_id"))
+    return alone.unionByName(marked.join(member, "set_id").select("doc_id", size, "component_id"))
