@@ -20,6 +20,7 @@ from repolens.functions.columns import (
     vertex_id,
 )
 from repolens.functions.graph import connected_components, longest_ancestor_chains
+from repolens.functions.ranking import page_rank
 from repolens.functions.records import flat_commit_sql_columns, flatten_commits
 from repolens.functions.schemas import commit_schema
 
@@ -132,6 +133,13 @@ def contribution_components(commits: DataFrame) -> DataFrame:
     return vertices.join(components, "id").select("id", "kind", "name", "component")
 
 
+def contribution_rank(commits: DataFrame) -> DataFrame:
+    """PageRank of committers and repositories in the contribution graph, within 0.1 %."""
+    vertices = graph_vertices(commits)
+    ranks = page_rank(vertices.select("id"), graph_edges(commits))
+    return vertices.join(ranks, "id").select("id", "kind", "name", "rank")
+
+
 def fork_families(commits: DataFrame) -> DataFrame:
     """Repositories grouped into families linked by cross-repository parent links.
 

@@ -12,9 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repolens.operators import co_changes as co
 from repolens.operators import commits as c
+from repolens.operators import history as h
 from repolens.operators import lineage as g
-from repolens.sources.tables import read_table
+from repolens.operators import people as p
+from repolens.sources.tables import read_table, store_table
 
 # Committers that the per-committer reports look at by default: the web UI
 # account and the dependency bot.
@@ -169,21 +172,49 @@ def flatten_file_changes(spark, tables_dir):
     return g.flatten_file_changes(_commits(spark, tables_dir))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a job's result as a Parquet table."""
-    df.write.mode(mode).parquet(path)
+def merged_branches(spark, tables_dir):
+    return h.merged_branches(_commits(spark, tables_dir))
 
 
-def write_dedupe_commits(spark, tables_dir, out_path: str) -> None:
-    """Write the de-duplicated, flat commit table to ``out_path``."""
-    write_table(dedupe_commits(spark, tables_dir), out_path)
+def reverted_commits(spark, tables_dir):
+    return h.reverted_commits(_commits(spark, tables_dir))
 
 
-def write_file_changes(spark, tables_dir, out_path: str) -> None:
-    """Write the one-row-per-changed-file table to ``out_path``."""
-    write_table(flatten_file_changes(spark, tables_dir), out_path)
+def contribution_rank(spark, tables_dir):
+    return g.contribution_rank(_commits(spark, tables_dir))
 
 
-def write_commit_parent_edges(spark, tables_dir, out_path: str) -> None:
-    """Write the commit graph's edge table to ``out_path``."""
-    write_table(commit_parent_edges(spark, tables_dir), out_path)
+def file_co_changes(spark, tables_dir, min_together: int = 2):
+    return co.file_co_changes(_commits(spark, tables_dir), min_together)
+
+
+def author_identities(spark, tables_dir):
+    return p.author_identities(_commits(spark, tables_dir))
+
+
+def repository_report(spark, tables_dir):
+    return p.repository_report(_commits(spark, tables_dir), read_table(spark, tables_dir, "commit_geo"))
+
+
+# Jobs whose product is a table: they write it to ``out_path``, by default a new folder below the shared
+# checkpoint folder, and return it as read back.
+
+
+def write_dedupe_commits(spark, tables_dir, out_path: str | None = None) -> DataFrame:
+    """Write the de-duplicated, flat commit table."""
+    return store_table(dedupe_commits(spark, tables_dir), "deduplicated-commits", out_path)
+
+
+def write_file_changes(spark, tables_dir, out_path: str | None = None) -> DataFrame:
+    """Write the one-row-per-changed-file table."""
+    return store_table(flatten_file_changes(spark, tables_dir), "file-changes", out_path)
+
+
+def write_commit_parent_edges(spark, tables_dir, out_path: str | None = None) -> DataFrame:
+    """Write the commit graph's edge table."""
+    return store_table(commit_parent_edges(spark, tables_dir), "parent-edges", out_path)
+
+
+def write_repository_report(spark, tables_dir, out_path: str | None = None) -> DataFrame:
+    """Write one health report per repository."""
+    return store_table(repository_report(spark, tables_dir), "repository-report", out_path)

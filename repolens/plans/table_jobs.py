@@ -5,11 +5,16 @@ Each job takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from repolens.operators import groups as g
 from repolens.operators import logs as lg
+from repolens.operators import search_index as si
 from repolens.operators import text as tx
+from repolens.operators import visits as v
+from repolens.session import scratch_path
 from repolens.sources import logs as parse
 from repolens.sources.tables import read_table
 
@@ -31,9 +36,32 @@ def access_log_to_csv(spark, tables_dir):
     return parse.access_log_to_csv(_table(spark, tables_dir, "access_log"))
 
 
-def write_access_log_csv(spark, tables_dir, out_path: str) -> None:
-    """Write the headerless CSV export of the access log in file order."""
-    parse.write_access_csv(_table(spark, tables_dir, "access_log"), out_path)
+def write_access_log_csv(spark, tables_dir, out_path: str | None = None) -> DataFrame:
+    """Write the headerless CSV export of the access log in file order and return its records.
+
+    The files go to ``out_path``, by default a new folder below the shared checkpoint folder.
+    """
+    access_log = _table(spark, tables_dir, "access_log")
+    parse.write_access_csv(access_log, out_path or scratch_path(spark, "access-csv"))
+    return parse.access_log_to_csv(access_log)
+
+
+def client_visits(spark, tables_dir, idle: dt.timedelta = v.IDLE_TIME):
+    return v.client_visits(_table(spark, tables_dir, "access_log"), idle)
+
+
+def book_search_index(spark, tables_dir):
+    return si.book_search_index(_table(spark, tables_dir, "chapters"))
+
+
+def write_book_search_index(spark, tables_dir, out_path: str | None = None) -> DataFrame:
+    """Write the search index of all books and return it as read back.
+
+    It goes to ``out_path``, by default a new folder below the shared checkpoint folder.
+    """
+    path = out_path or scratch_path(spark, "search-index")
+    si.write_search_index(book_search_index(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def log_search(spark, tables_dir, needle: str = lg.DEFAULT_NEEDLE):
