@@ -6,8 +6,8 @@ holds every pair's overlap. It is worked out block by block, rare columns first:
 - An n-gram of one document adds to no overlap. Documents with too many of them for any partner are set aside,
   most after a first block of columns, and such columns go.
 - Two similar documents share an n-gram among the rarest of both. Only these columns are multiplied to
-  find pairs. A pair is discarded once the n-grams that come before the shared one exceed what the two
-  sizes allow to differ.
+  find pairs. A pair is discarded if the n-grams that come before the shared one, or the bits in which two short
+  parity marks of the sets differ, exceed what the two sizes allow to differ.
 - For pairs that are left, overlaps are counted in two more blocks, with a size bound between them.
 
 Many documents can share a column without multiplying out all their pairs. Each column first
@@ -28,6 +28,7 @@ from repolens.session import ScratchTables
 
 _CHUNK_DOCS = 1000
 _FIRST_BLOCK = 0.3  # share of the columns that decide which documents are set aside
+_PARITY_WORDS = 4  # 64-bit words of a set's parity mark
 _SEED = 42
 
 
@@ -105,17 +106,23 @@ def _set_aside(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(choose, "doc_id long, n long, text string")
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """A short mark of a set: each n-gram flips one bit, so marks differ in no more bits than sets in n-grams."""
+    flipped = np.bincount((grams & (64 * _PARITY_WORDS - 1)), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(flipped.astype(np.uint8)).view(np.int64)
+
+
 def _shared_ngrams(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The n-grams that each document shares with others → ``(doc_id, n, set_id, grams)``.
+    """The n-grams that each document shares with others → ``(doc_id, n, set_id, parity, grams)``.
 
-    ``grams`` is ordered from rare to frequent, the same way in all documents, and NULL, like ``set_id``, where fewer
-    than ``percent`` of the n-grams occur in other documents. Equal sets have equal ``set_id``.
+    ``grams`` is ordered from rare to frequent, the same way in all documents. It is NULL, like ``set_id`` and ``parity``, where
+    fewer than ``percent`` of the n-grams occur in other documents. Equal sets have equal ``set_id``.
     """
     dealt = _deal(docs)
 
     def choose(part: pa.Table, answer: pa.Table) -> pa.Table:
         answer = answer.sort_by("gram")
-        sizes, sets, kept = [], [], []
+        sizes, sets, marks, kept = [], [], [], []
         for text in part["text"]:
             grams = word_ngrams(text.as_py(), words)
             often = _look_up(grams, answer)
@@ -123,14 +130,16 @@ def _shared_ngrams(docs: DataFrame, words: int, percent: int) -> DataFrame:
             enough = 100 * len(shared) >= percent * len(grams)
             sizes.append(len(grams))
             sets.append(xxhash.xxh3_128_digest(grams.tobytes()) if enough else None)
+            marks.append(_parity(grams) if enough else None)
             kept.append(shared[np.lexsort((shared, often[often > 0]))] if enough else None)
         return pa.table({
             "doc_id": part["doc_id"], "n": pa.array(sizes, pa.int64()),
-            "set_id": pa.array(sets, pa.binary()), "grams": pa.array(kept, pa.list_(pa.int64())),
+            "set_id": pa.array(sets, pa.binary()), "parity": pa.array(marks, pa.list_(pa.int64())),
+            "grams": pa.array(kept, pa.list_(pa.int64())),
         })
 
     answers = _frequencies(dealt, words, 2**63 - 1)
-    schema = "doc_id long, n long, set_id binary, grams array<long>"
+    schema = "doc_id long, n long, set_id binary, parity array<long>, grams array<long>"
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(choose, schema)
 
 
@@ -157,21 +166,23 @@ def _links(sets: DataFrame, percent: int, tables: ScratchTables) -> DataFrame:
     alone = F.col("n") - F.size("grams")
     last = F.col("n") - F.ceil(F.col("n") * percent / 100)
     rare = F.slice("grams", F.lit(1), (last - alone + 1).cast("int"))
-    heads = sets.select("set_id", "n", alone.alias("alone"), F.posexplode(rare).alias("at", "gram"))
-    heads = tables.save(heads.select("gram", "set_id", "n", (F.col("alone") + F.col("at")).alias("pos")), "rare-columns")
+    heads = sets.select("set_id", "n", "parity", alone.alias("alone"), F.posexplode(rare).alias("at", "gram"))
+    heads = tables.save(heads.select("gram", "set_id", "n", "parity", (F.col("alone") + F.col("at")).alias("pos")), "rare-columns")
 
     def renamed(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.select("gram", *[F.col(c).alias(f"{c}_{suffix}") for c in rows.columns if c != "gram"])
 
     def may_match(a: DataFrame, b: DataFrame) -> DataFrame:
-        """Pairs with a shared column before which no more n-grams lie than may differ."""
+        """Pairs with a shared column that neither the n-grams before it nor the parity marks rule out."""
         rows = renamed(a, "a").join(renamed(b, "b"), "gram")
         both = F.col("n_a") + F.col("n_b")
         differing = both - 2 * _least_overlap(F.col("n_a"), F.col("n_b"), percent)
-        return rows.where((F.col("set_id_a") != F.col("set_id_b")) & (F.col("pos_a") + F.col("pos_b") <= differing))
+        flipped = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(_PARITY_WORDS))
+        near = (F.col("pos_a") + F.col("pos_b") <= differing) & (flipped <= differing)
+        return rows.where((F.col("set_id_a") != F.col("set_id_b")) & near)
 
     ends = [F.least("set_id_a", "set_id_b").alias("src"), F.greatest("set_id_a", "set_id_b").alias("dst")]
-    member = F.struct("set_id", "n", "pos")
+    member = F.struct("set_id", "n", "parity", "pos")
     centre, drawn = F.min_by(member, F.struct("pos", "set_id")), F.min_by(member, F.xxhash64("gram", "set_id"))
     columns = heads.groupBy("gram").agg(F.count(F.lit(1)).alias("members"), centre.alias("centre"), drawn.alias("drawn"))
     columns = tables.save(columns.where("members > 1"), "column-centres")
@@ -215,7 +226,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     marked = tables.save(_shared_ngrams(counted.where("text IS NOT NULL"), words, percent), "shared-ngrams")
     equal = marked.where("grams IS NOT NULL").groupBy("set_id")
     sets = tables.save(
-        equal.agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("grams").alias("grams")), "ngram-sets"
+        equal.agg(F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("n", "parity", "grams")]), "ngram-sets"
     )
     groups = _links(sets, percent, tables)
     named = sets.select("set_id", "first").join(groups, sets["set_id"] == groups["id"]).drop("id")
