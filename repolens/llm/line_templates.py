@@ -1,7 +1,8 @@
 """Removal of lines whose template recurs across documents.
 
 Lines are sorted into a tree of fixed depth: first by their number of words, then by their leading
-words, in which numbers are masked. Lines of one leaf are compared word by
+words, in which numbers are masked. In a line with more numbers than other words the numbers are what it says,
+so it is taken as it stands, and no number counts as part of a template. Lines of one leaf are compared word by
 word. A line's words are ranked by how many documents of the leaf have them at their position. The upper half is fixed, with
 every word as frequent as the last of it; the rest are variable fields. A field's values are rarer than the words around
 it however many documents there are, so the result does not depend on the size of the corpus. The fixed words and their positions
@@ -22,8 +23,8 @@ from repolens.session import materialize
 _NUMBER, _ANY = "[0-9]+", "#"
 
 
-def _lines(docs: DataFrame, depth: int, min_words: int, passage_words: int) -> DataFrame:
-    """Every line of enough words: where it is, its leaf in the tree, a hash, and the line with numbers masked.
+def _lines(docs: DataFrame, depth: int, passage_words: int) -> DataFrame:
+    """Every line with a word of two letters or more: where it is, its leaf in the tree, a hash, and the line with numbers masked.
 
     ``passage`` is a hash of the line as it stands if it has more than ``passage_words`` words, otherwise NULL.
     """
@@ -33,25 +34,28 @@ def _lines(docs: DataFrame, depth: int, min_words: int, passage_words: int) -> D
     )
     blanks = F.length("raw") - F.length(F.replace("raw", F.lit(" "), F.lit("")))
     long = F.when(blanks >= passage_words, F.size(F.filter(F.split("raw", " "), lambda w: w != "")) > passage_words)
-    rows = rows.where(blanks >= min_words - 1).select(
-        "doc_id", "text_key", "line_no", F.regexp_replace("raw", _NUMBER, _ANY).alias("line"),
-        F.when(long, F.xxhash64("raw")).alias("passage"),
+    masked = F.regexp_replace("raw", _NUMBER, _ANY)
+    numbers = F.size(F.filter(F.split("masked", " "), lambda w: w.contains(_ANY)))
+    rows = rows.where((blanks > 1) | F.col("raw").rlike(r"\p{L}{2}")).select(
+        "doc_id", "text_key", "line_no", "raw", blanks.alias("blanks"), masked.alias("masked"), F.when(long, F.xxhash64("raw")).alias("passage")
     )
+    line = F.when((F.col("masked") != F.col("raw")) & (numbers * 2 > F.col("blanks") + 1), F.col("raw")).otherwise(F.col("masked"))
+    rows = rows.select("doc_id", "text_key", "line_no", line.alias("line"), "passage")
     words = F.split("line", " ")
     leaf = F.transform(F.array(words), lambda w: F.xxhash64(F.size(w), *(F.get(w, F.lit(i)) for i in range(depth))))[0]
     return rows.select("doc_id", "text_key", "line_no", "line", "passage", leaf.alias("leaf"), F.xxhash64("line").alias("form"))
 
 
 def recurring_lines(
-    docs: DataFrame, min_docs: int = 10, depth: int = 3, min_words: int = 3, passage_words: int = 50
+    docs: DataFrame, min_docs: int = 10, depth: int = 3, passage_words: int = 50
 ) -> DataFrame:
     """Lines to drop → ``(doc_id, text_key, line_no)``, ``text_key`` being ``xxhash64(text)``.
 
     A template recurs if at least ``min_docs`` documents have it and at least half of its words
     are fixed. A line of more than ``passage_words`` words recurs if two documents have it exactly.
-    Lines of fewer than ``min_words`` words are never dropped.
+    Blank lines and short ones without a word, such as brackets and rules, are never dropped.
     """
-    lines = _lines(docs, depth, min_words, passage_words)
+    lines = _lines(docs, depth, passage_words)
     places = materialize(lines.drop("line"), "line-places")
     # One row per distinct line from here on: a line that is everywhere weighs no more than another.
     forms = places.select("leaf", "form", "doc_id").distinct().groupBy("leaf", "form")
@@ -71,7 +75,7 @@ def recurring_lines(
     )
     # A word of fewer documents cannot belong to a template that recurs.
     common = words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs)
-    shared = words.join(common.where(~F.col("word").contains(_ANY)), ["leaf", "at", "word"])
+    shared = words.join(common.where(~F.col("word").contains(_ANY) & ~F.col("word").rlike(_NUMBER)), ["leaf", "at", "word"])
     templates = shared.groupBy("form", "leaf", "n", "doc_id", "size").agg(
         F.sort_array(F.collect_list(F.struct("docs", "at", "word")), asc=False).alias("ranked")
     )
@@ -94,14 +98,14 @@ def recurring_lines(
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 10, depth: int = 3, min_words: int = 3, passage_words: int = 50
+    docs: DataFrame, min_docs: int = 10, depth: int = 3, passage_words: int = 50
 ) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; all rows and other columns stay as they were.
 
     See :func:`recurring_lines` for what recurs. A document may end up with an empty text. NULL texts
     and rows without an id are left alone; repeated rows are treated alike.
     """
-    lost = recurring_lines(docs, min_docs, depth, min_words, passage_words)
+    lost = recurring_lines(docs, min_docs, depth, passage_words)
     lost = lost.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set("line_no").alias("_lost")
     )

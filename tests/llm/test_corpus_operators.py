@@ -168,6 +168,16 @@ def test_a_dominant_field_value_supports_its_template(spark):
     assert sorted((r["doc_id"], r["text"]) for r in got) == [rows[0], *rows[-2:]]
 
 
+def test_tables_of_numbers_stay_and_short_lines_go(spark):
+    rng = random.Random(9)
+    rows = [
+        (i, "\n".join([*(" ".join(str(rng.randint(1, 40)) for _ in range(6)) + f" {i} EUR" for _ in range(8)), "}", "", "Read more", "版权所有", "Home\tNews"]))
+        for i in range(40)
+    ]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(_docs(spark, rows)).collect()}
+    assert got == {i: text if i == 0 else text.rsplit("\n", 3)[0] for i, text in rows}
+
+
 def test_long_passages_go_from_the_second_document_on(spark):
     long, short = (" ".join(random.Random(7).choices(WORDS, k=k)) for k in (51, 50))
     rows = [(i, f"{WORDS[i]} opens\n{long}\n{short}\n{long} {i}\n{f'{i} ' * 60}") for i in range(3)]
