@@ -9,10 +9,10 @@ inference, and written as the flat commit table or the location table.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType
 
 from repolens.functions.records import flat_commit_columns, with_repo_columns
 from repolens.functions.schemas import commit_schema, geo_schema
+from repolens.sources.json_documents import read_json_documents
 
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
@@ -90,33 +90,16 @@ def ingest_commits_jsonl(spark: SparkSession, input_dir: str, out_dir: str) -> D
 def ingest_commits_json(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
     """Load pretty-printed JSON commit files (one document or an array per file).
 
-    A file that is not valid JSON is quarantined whole; a record without a sha,
-    url or commit time is quarantined alone. Each file is one task's unit of
-    work, since a JSON document cannot be split.
+    A file that is not valid JSON is quarantined whole, long ones in several rows numbered by ``part``; a record
+    without a sha, url or commit time is quarantined alone. Files are read document by document, so their size does not
+    matter for memory.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    schema = commit_schema()
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(input_dir, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
-    )
-    is_array = F.col("text").rlike(r"\A\s*\[")
-    well_formed = F.when(is_array, _is_one_value(F.col("text"), "[", "]", "array<struct<sha: string>>")).otherwise(
-        _is_object(F.col("text"))
-    )
-    records = F.when(is_array, F.from_json(F.col("text"), ArrayType(schema), JSON_OPTIONS)).otherwise(
-        F.array(F.from_json(F.col("text"), schema, JSON_OPTIONS))
-    )
-    good_files = files.where(well_formed)
-    exploded = good_files.select("file", F.posexplode(records).alias("record_pos", "record"))
-    exploded = exploded.withColumn("valid", F.coalesce(commit_validity(F.col("record")), F.lit(False)))
-    _write(flat_commit_table(exploded.where("valid")), f"{out_dir}/commits")
-    rejected_files = files.where(~well_formed).select("file", F.lit(None).cast("int").alias("record_pos"), "text")
-    rejected_records = exploded.where(~F.col("valid")).select(
-        "file", F.col("record_pos").cast("int"), F.to_json("record").alias("text")
-    )
-    _write(rejected_files.unionByName(rejected_records), f"{out_dir}/quarantine")
+    record = F.from_json(F.col("text"), commit_schema(), JSON_OPTIONS)
+    parsed = read_json_documents(spark, input_dir).withColumn("record", F.when(F.col("record_pos").isNotNull(), record))
+    parsed = parsed.withColumn("valid", F.coalesce(commit_validity(F.col("record")), F.lit(False)))
+    _write(flat_commit_table(parsed.where("valid")), f"{out_dir}/commits")
+    _write(parsed.where(~F.col("valid")).select("file", "record_pos", "part", "text"), f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/commits")
 
 

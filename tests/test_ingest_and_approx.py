@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import tempfile
@@ -15,6 +16,7 @@ from repolens.plans import commit_jobs as cj
 from repolens.plans import reports
 from repolens.plans import table_jobs as tj
 from repolens.sources import commit_files
+from repolens.sources.json_documents import json_documents
 from repolens.sources.logs import parse_requests_with_method, write_access_csv
 from repolens.sources.text_files import read_text_lines, scan_text_lines
 
@@ -58,6 +60,37 @@ def test_pretty_json_ingest_rejects_broken_files(spark, data_root):
     assert spark.read.parquet(f"{root}/out/quarantine").count() == 1
 
 
+def test_json_documents_are_read_one_at_a_time():
+    docs = [json.dumps({"sha": str(i), "text": 'é "[{,' * 40}, indent=2, ensure_ascii=False) for i in range(200)]
+    source = io.StringIO("[\n" + ",\n".join(docs) + "\n]\n")
+    for i, text in enumerate(json_documents(source, piece=64)):
+        assert text == docs[i]
+        assert source.tell() <= sum(len(d) + 2 for d in docs[: i + 1]) + 2 * len(text)
+    assert i == len(docs) - 1
+
+
+def test_json_files_count_only_as_a_whole(spark):
+    root = fresh_dir()
+    os.makedirs(f"{root}/in")
+    # Records made up for the test; in most files something is wrong after the first one.
+    good = '{"sha": "%s", "url": "https://x/repos/a/b/commits/1", "commit": {"committer": {"date": "2019-01-01T00:00:00Z"}}}'
+    files = {
+        "array": f"[{good % 'a'},\n{good % 'b'}]", "object": good % "c", "null": f"[null, {good % 'd'}]", "empty": "[]",
+        "comma": f"[{good % 'x'},]", "number": f"[{good % 'x'}, 1]", "two": good % "x" + good % "x", "open": f"[{good % 'x'}",
+        "closed": f"[{good % 'x'}][{good % 'x'}]", "long": f"[{good % 'x'}, " + "y" * (17 << 20),
+    }
+    for name, text in files.items():
+        with open(f"{root}/in/{name}.json", "w") as out:
+            out.write(text)
+    table = commit_files.ingest_commits_json(spark, f"{root}/in", f"{root}/out")
+    assert sorted(r.sha for r in table.collect()) == ["a", "b", "c", "d"]
+    rejected: dict[str, str] = {}
+    for row in spark.read.parquet(f"{root}/out/quarantine").orderBy("file", "part").collect():
+        name = os.path.basename(row.file).removesuffix(".json")
+        rejected[name] = rejected.get(name, "") + row.text
+    assert rejected == {name: files[name] for name in ("comma", "number", "two", "open", "closed", "long")} | {"null": "null"}
+
+
 def test_geo_ingest_round_trip(spark, data_root):
     folder = tables_dir(data_root, "odd")
     geo = spark.read.parquet(f"{folder}/commit_geo.parquet")
