@@ -29,10 +29,13 @@ def merged_branches(commits: DataFrame) -> DataFrame:
     shas = F.array_distinct(F.filter(F.col("parents.sha"), lambda sha: sha.isNotNull()))
     stats = {name: F.coalesce(F.col(f"stats.{name}"), F.lit(0)) for name in ("additions", "deletions")}
     fields = {"ts": commit_time(), "author": author_name(), "parents": shas, **stats}
-    latest = tables.save(latest_copies(commits, {"id": F.col("sha")}, fields), "latest-commits")
-    links = latest.select("id", F.posexplode("parents").alias("pos", "parent"))
-    stored = latest.select(F.col("id").alias("parent"))
-    pairs = brought_in(latest.select("id"), tables.save(links.join(stored, "parent", "left_semi"), "stored-parents"))
+    latest = latest_copies(commits, {"sha": F.col("sha")}, fields)
+    # Numbers stand for the long shas: the search for ancestors shuffles every commit many times.
+    latest = tables.save(latest.withColumn("id", F.monotonically_increasing_id()), "latest-commits")
+    links = latest.select("id", F.posexplode("parents").alias("pos", "parent_sha"))
+    stored = latest.select(F.col("sha").alias("parent_sha"), F.col("id").alias("parent"))
+    links = tables.save(links.join(stored, "parent_sha").select("id", "pos", "parent"), "stored-parents")
+    pairs = brought_in(latest.select("id"), links)
     sums = pairs.join(latest.select("id", "author", "additions", "deletions"), "id").groupBy("merge", "author").agg(
         F.count(F.lit(1)).alias("commits"), F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions")
     )
@@ -40,9 +43,9 @@ def merged_branches(commits: DataFrame) -> DataFrame:
         F.sum("commits").alias("commits"), F.count("author").alias("authors"),
         F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions"),
     )
-    merges = latest.where(F.size("parents") > 1).select("id", "ts").join(totals, "id", "left")
+    merges = latest.where(F.size("parents") > 1).select("id", "sha", "ts").join(totals, "id", "left")
     counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("commits", "authors", "additions", "deletions")]
-    return merges.select(F.col("id").alias("sha"), "ts", *counts)
+    return merges.select("sha", "ts", *counts)
 
 
 def commit_title(message: Column) -> Column:

@@ -10,7 +10,7 @@ import pytest
 
 from repolens.functions.ancestry import brought_in
 from repolens.functions.ranking import page_rank
-from repolens.operators import co_changes
+from repolens.operators import co_changes, history
 from repolens.operators.history import reverted_commits
 from repolens.operators.search_index import book_search_index, search_books
 from repolens.operators.visits import client_visits
@@ -55,6 +55,22 @@ def test_merges_bring_in_what_the_first_parent_lacks(spark, seed):
     assert got == _brought_in(parents) and len(got) > 50
 
 
+def test_ancestors_are_searched_by_number(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(history, "brought_in", lambda nodes, parents: seen.extend([nodes, parents]) or brought_in(nodes, parents))
+    # Made-up commits: m merges b, which comes from a, into a; x is not stored.
+    links = {"a": [], "b": ["a"], "m": ["a", "b", "x"]}
+    rows = ", ".join(
+        f"""named_struct('_id', '{sha}', 'sha', '{sha}', 'parents', transform(array({', '.join(repr(p) for p in up)}), p -> named_struct('sha', string(p))),
+            'stats', named_struct('additions', 2L, 'deletions', 1L), 'commit', named_struct('author', named_struct('name', 'n'),
+            'committer', named_struct('date', timestamp'2020-01-01')))"""
+        for sha, up in links.items()
+    )
+    found = history.merged_branches(spark.sql(f"SELECT inline(array({rows}))")).drop("ts").collect()
+    assert [tuple(r) for r in found] == [("m", 1, 1, 2, 1)]
+    assert {kind for df in seen for name, kind in df.dtypes if name in ("id", "parent")} == {"bigint"}
+
+
 def test_a_cycle_of_first_parents_is_an_error(spark):
     links = spark.createDataFrame([(1, 0, 2), (2, 0, 1)], "id long, pos int, parent long")
     with pytest.raises(ValueError, match="cycle"):
