@@ -209,27 +209,25 @@ def encoder(model_path: str) -> PieceEncoder:
     return PieceEncoder(model_path)
 
 
-def encode_documents(docs: DataFrame, model_path: str, with_spans: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """Encode every text → ``(doc_id, ids, starts, ends)``, the end id last.
 
-    ``starts`` and ``ends`` are byte offsets in the UTF-8 text, one pair per id
-    (left out without ``with_spans``). A NULL text counts as empty and gives the
-    end id alone. Repeated rows and NULL ids are kept as they are; other columns
+    ``starts`` and ``ends`` are byte offsets in the UTF-8 text, one pair per id.
+    A NULL text counts as empty and gives the end id alone. Repeated rows and NULL ids are kept as they are; other columns
     are not read. ``model_path`` must be readable on every machine.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder(model_path)
         for keys, texts in text_groups(batches):
             every = [ids for ids, _ in model.encode(texts)]
-            columns = [pa.array(keys, pa.int64()), pa.array(every, pa.list_(pa.int32()))]
-            if with_spans:
-                spans = [model.spans(text, ids) for text, ids in zip(texts, every)]
-                columns += [pa.array([s[k] for s in spans], pa.list_(pa.int32())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
-
-    names = ["doc_id", "ids", "starts", "ends"]
-    kinds = ["long", *["array<int>"] * 3][: 4 if with_spans else 2]
-    schema = ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
+            spans = [model.spans(text, ids) for text, ids in zip(texts, every)]
+            lists = [every, [starts for starts, _ in spans], [ends for _, ends in spans]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), *[pa.array(values, pa.list_(pa.int32())) for values in lists]],
+                ["doc_id", "ids", "starts", "ends"],
+            )
+
+    schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from repolens.llm import (
     decontamination, jobs, line_templates, piece_encoding, quality, repeated_text, simhash, token_files, toxicity, warc, winnowing,
 )
@@ -122,6 +123,14 @@ def test_pieces_match_the_library_and_cover_the_source(odd, empty):
     assert piece_encoding.encoding_digests(empty, path).count() == 0
 
 
+def test_the_pipeline_keeps_the_source_bytes_of_every_piece(spark):
+    text = "Zwei  Wörter – und 漢字"
+    row = corpus_pipeline.encode_texts(spark, spark.createDataFrame([(1, text)], "doc_id long, text string"), "").first()
+    data = text.encode()
+    assert row.n_tokens == len(row.ids) == len(row.starts) == len(row.ends)
+    assert b"".join(data[a:b] for a, b in zip(row.starts, row.ends)) == data
+
+
 def test_normalisation_matches_the_library():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", remove_extra_whitespaces=True, add_dummy_prefix=True, escape_whitespaces=True)
     proto = piece_encoding.sentencepiece_model_pb2.ModelProto()
