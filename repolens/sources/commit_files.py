ingest_commits_jsonl: parse a line once to decide whether it is valid

Symptom: Most of the ingestion's time went into parsing the same JSON lines again and again.
Evidence: The filter on valid lines held a copy of the parse for each of the four fields it looks at; over ten times sf0.1, writing the table took 46 task seconds and writing the quarantine 20.
Fix: The validity test refers to the parsed record once, so the filter parses it once. Which lines are valid does not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 568 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 6.08 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4483 -> 2276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 60.74 -> 36.16 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 883 -> 486 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 6.08 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -60,7 +60,9 @@ def parse_commit_lines(lines: DataFrame) -> DataFrame:
     schema = commit_schema()
     record = F.from_json(F.col("line"), schema, JSON_OPTIONS)
     parsed = lines.withColumn("record", F.when(_is_object(F.col("line")), record))
-    return parsed.withColumn("valid", F.coalesce(commit_validity(F.col("record")), F.lit(False)))
+    # A filter on ``valid`` runs where the lines are read and parses them anew for every mention of ``record``. Here it has one.
+    valid = F.exists(F.array("record"), commit_validity)
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
 def flat_commit_table(records: DataFrame) -> DataFrame:
