ingest_commits_jsonl: read only files with invalid lines again for the quarantine

Symptom: Every input file was read and parsed twice, once for the table and once for the quarantine, even if all its lines were valid.
Evidence: Over ten times sf0.1 the quarantine stage read all 139,631 lines and took 14 task seconds to find 6 invalid ones.
Fix: Writing the table also notes the first and the last file, by name, that hold an invalid line. Only the files from the one to the other are read again, and none if all lines are valid. The noting sits before the filter, which now uses the parsed record instead of parsing anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 568 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 6.08 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4483 -> 2276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 60.74 -> 36.16 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 883 -> 486 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.22 -> 6.08 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,7 @@ inference, and written as the flat commit table or the location table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from repolens.functions.records import flat_commit_columns, with_repo_columns
 from repolens.functions.schemas import commit_schema, geo_schema
@@ -81,11 +81,17 @@ def ingest_commits_jsonl(spark: SparkSession, input_dir: str, out_dir: str) -> D
 
     Writes ``<out_dir>/commits`` (Parquet) and ``<out_dir>/quarantine`` (file
     and raw line of every invalid line), and returns the written table.
+    While the table is written, the first and the last file with an invalid line
+    are noted; only the files between them are read again for the quarantine.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     parsed = parse_commit_lines(read_json_lines(spark, input_dir))
-    _write(flat_commit_table(parsed.where("valid")), f"{out_dir}/commits")
-    _write(parsed.where(~F.col("valid")).select("file", "line"), f"{out_dir}/quarantine")
+    bad_file = F.when(~F.col("valid"), F.col("file"))
+    bad_files = Observation()
+    observed = parsed.observe(bad_files, F.min(bad_file).alias("first"), F.max(bad_file).alias("last"))
+    _write(flat_commit_table(observed.where("valid")), f"{out_dir}/commits")
+    again = parsed.where(F.col("file").between(bad_files.get["first"], bad_files.get["last"]))
+    _write(again.where(~F.col("valid")).select("file", "line"), f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/commits")
 
 

@@ -65,6 +65,23 @@ def test_incomplete_and_repeated_lines_keep_their_verdict(spark):
     assert parsed.where("valid").count() == sum(valid for _, valid in verdicts)
 
 
+@pytest.mark.parametrize("bad", ["", "b", "bc", "ac"])
+def test_only_files_between_those_with_invalid_lines_are_read_again(spark, monkeypatch, bad):
+    # Records made up for the test.
+    good = '{"sha": "a", "url": "https://x/repos/a/b/commits/1", "commit": {"committer": {"date": "2019-01-01T00:00:00Z"}}}'
+    root, write, written = fresh_dir(), commit_files._write, []
+    monkeypatch.setattr(commit_files, "_write", lambda df, path: (written.append(df), write(df, path)))
+    os.makedirs(f"{root}/in")
+    for name in "abcd":
+        with open(f"{root}/in/{name} é%.json", "w") as out:
+            out.write(f"{good}\n{'broken' if name in bad else good}\n")
+    assert commit_files.ingest_commits_jsonl(spark, f"{root}/in", f"{root}/out").count() == 8 - len(bad)
+    assert [r.line for r in spark.read.parquet(f"{root}/out/quarantine").collect()] == ["broken"] * len(bad)
+    assert written[-1].count() == len(written[-1].collect()) == len(bad)
+    scan = written[-1]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == {"": 0, "b": 2, "bc": 4, "ac": 6}[bad]
+
+
 def test_pretty_json_ingest_rejects_broken_files(spark, data_root):
     folder = tables_dir(data_root, "sf0.001")
     commits = spark.read.parquet(f"{folder}/commits.parquet")
