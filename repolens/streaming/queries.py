stream_added_then_removed: read each commit once for both sides of the join

Symptom: The stream read and parsed every incoming commit twice, once to look for added files and once for removed ones.
Evidence: A micro-batch of 1,382 commits reported 2,764 input rows; the plan had a scan and a shuffle for each side of the join.
Fix: Added and removed files go through one shuffle by repository and file name, which both sides read. An observed metric, the number of these files, keeps Spark from moving each side's filter back below the shuffle. Results, join state and the time of output do not change, nor does the batch form's way of reading.
Effect: at 1 GB of input CPU 1159 -> 1159 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 4.86 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1851 -> 1768 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 53.26 -> 28.87 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1189 -> 1120 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 4.86 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,8 @@ after the watermark passes its end.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -163,14 +165,22 @@ def added_then_removed(commits: DataFrame, lateness: str = DEFAULT_LATENESS) ->
     """Files added and then removed in the same ``owner/name`` within one day.
 
     A semi join: one row per add that has at least one removal strictly after
-    it and strictly less than 24 hours later.
+    it and strictly less than 24 hours later. On a stream both sides take their
+    rows from one shuffle, so every commit is read and parsed once.
     """
-    files = _timed(commits, lateness).select(
-        "ts", full_repo().alias("repository"), F.explode("files").alias("f")
-    ).where(F.col("f.filename").isNotNull())
-    adds = files.where(F.col("f.status") == "added").select("ts", "repository", F.col("f.filename").alias("filename"))
-    removes = files.where(F.col("f.status") == "removed").select(
-        F.col("ts").alias("r_ts"), F.col("repository").alias("r_repo"), F.col("f.filename").alias("r_file")
+    files = (
+        _timed(commits, lateness)
+        .select("ts", full_repo().alias("repository"), F.explode("files").alias("f"))
+        .where(F.col("f.filename").isNotNull() & F.col("f.status").isin("added", "removed"))
+        .select("ts", "repository", F.col("f.filename").alias("filename"), (F.col("f.status") == "removed").alias("removed"))
+    )
+    if commits.isStreaming:
+        # Filters stay above an observed metric. Below it they would give each side a scan and a shuffle of its own.
+        metric = f"added_or_removed_files_{uuid.uuid4().hex[:12]}"
+        files = files.repartition("repository", "filename").observe(metric, F.count(F.lit(1)).alias("files"))
+    adds = files.where(~F.col("removed")).select("ts", "repository", "filename")
+    removes = files.where("removed").select(
+        F.col("ts").alias("r_ts"), F.col("repository").alias("r_repo"), F.col("filename").alias("r_file")
     )
     cond = (
         (F.col("repository") == F.col("r_repo"))

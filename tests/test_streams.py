@@ -104,6 +104,31 @@ def test_added_then_removed_edges(spark):
     assert got == rows(batch_of(spark, batches, q.added_then_removed))
 
 
+def test_added_then_removed_reads_each_commit_once(spark):
+    batches = [
+        [commit("a", ts=at(), files=[("x.py", "added", 1, 0), (None, "added", 1, 0), ("y.py", None, 1, 0)])] * 2,
+        [commit("r", ts=at(hours=1), files=[("x.py", "removed", 0, 1), (None, "removed", 0, 1)]),
+         commit("n", ts=at()) | {"files": None},
+         commit("s", repo=None, ts=at(), files=[("z.py", "added", 1, 0)]),
+         commit("t", repo=None, ts=at(hours=1), files=[("z.py", "removed", 0, 1)])],
+    ]
+    feed, read = Feed(), []
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for batch, number in zip(batches, (partitions, "3")):  # a checkpoint keeps the number it began with
+            feed.add("commits", batch)
+            spark.conf.set("spark.sql.shuffle.partitions", number)
+            result = q.added_then_removed(commit_stream(spark, f"{feed.root}/commits"))
+            query = start_append(result, f"{feed.root}/out", f"{feed.root}/ckpt")
+            query.awaitTermination()
+            read.append(sum(p["numInputRows"] for p in query.recentProgress))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert read == [2, 3]  # the reader leaves out the commit without a list of files
+    assert rows(spark.read.parquet(f"{feed.root}/out")) == [("o/r", "x.py")] * 2
+    assert rows(batch_of(spark, batches, q.added_then_removed)) == [("o/r", "x.py")] * 2
+
+
 def test_continent_join_bounds_and_thursday_weeks(spark):
     java = [("A.java", "modified", 4, 1)]
     batches = [[commit("c1", ts=at(), files=java), commit("c2", ts=at(days=1), files=java),
